@@ -1,0 +1 @@
+"""Column-expression helpers (dates, zip codes, roles). All are built-in Spark expressions."""

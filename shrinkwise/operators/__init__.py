@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, enrichment, profiles, lags, features, models, forecasts."""

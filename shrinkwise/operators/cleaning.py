@@ -1,0 +1,154 @@
+"""Cleaning of raw visit lines.
+
+``clean_visits`` runs, in order: parse the five dates, add their epoch seconds, mark the
+identifier columns as text, derive the integer zip, compute the per-day targets from the
+elapsed days since the previous visit, drop redundant columns, one-hot encode category and
+chain, and drop incomplete rows. Each step is a narrow projection or filter, so the whole
+stage fuses into one whole-stage-codegen pipeline with no shuffle; the one-hot levels are
+learned by a small aggregate (or passed in).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shrinkwise.functions.dates import DATE_COLUMNS, elapsed_days, epoch_seconds, parse_timestamp
+from shrinkwise.functions.roles import EPOCH, IDENTIFIER, INDICATOR, VISIT_IDENTIFIERS
+from shrinkwise.functions.zips import zip_prefix as zip_prefix_expr
+
+# Columns removed after cleaning: a copy of address2, the postal code (replaced by zip_code),
+# two constant columns and a copy of visit_date.
+REDUNDANT_COLUMNS = ("address3", "postal_code", "duration", "dist_customer_id",
+                     "POG_version_timestamp")
+
+# Columns one-hot encoded; the text column itself is kept.
+ONE_HOT_COLUMNS = ("item_category", "customer_id")
+
+# Targets: loss per day since the previous visit.
+RATE_TARGETS = {"qty_shrink": "qty_shrink_per_day", "shrink_value": "shrink_value_per_day"}
+
+# A one-hot source column may hold at most this many levels; more means a wrong column.
+MAX_ONE_HOT_LEVELS = 10_000
+
+
+def parse_timestamps(df: DataFrame, columns=DATE_COLUMNS) -> DataFrame:
+    """Replace each date string column by a zone-free timestamp cut to whole seconds."""
+    return df.withColumns({c: parse_timestamp(c) for c in columns if c in df.columns})
+
+
+def add_epoch_seconds(df: DataFrame, columns=DATE_COLUMNS) -> DataFrame:
+    """Add ``<col>_int``: exact whole seconds since 1970-01-01 00:00:00 for each timestamp."""
+    names = {f"{c}_int": epoch_seconds(c) for c in columns if c in df.columns}
+    return _tag(df.withColumns(names), list(names), EPOCH)
+
+
+def _tag(df: DataFrame, columns, role: str) -> DataFrame:
+    for c in columns:
+        df = df.withMetadata(c, {"role": role})
+    return df
+
+
+def cast_identifiers(df: DataFrame, columns=VISIT_IDENTIFIERS) -> DataFrame:
+    """Cast identifier columns to text and tag them so they are never scaled or modelled."""
+    present = [c for c in columns if c in df.columns]
+    return _tag(df.withColumns({c: F.col(c).cast("string") for c in present}), present, IDENTIFIER)
+
+
+def add_zip_code(df: DataFrame, postal_col: str = "postal_code") -> DataFrame:
+    """Add the integer ``zip_code`` from the first five characters of the postal code."""
+    return df.withColumn("zip_code", zip_prefix_expr(postal_col))
+
+
+def add_rates(df: DataFrame, date_col: str = "visit_date",
+              prev_col: str = "prev_visit_date") -> DataFrame:
+    """Add ``qty_shrink_per_day`` and ``shrink_value_per_day``.
+
+    The divisor is the floor of elapsed days since the previous visit; a zero (or unknown)
+    gap gives null, and a negative gap keeps its sign.
+    """
+    days = elapsed_days(prev_col, date_col)
+    return df.withColumns({out: F.try_divide(F.col(src), days) for src, out in RATE_TARGETS.items()})
+
+
+def drop_redundant(df: DataFrame, columns=REDUNDANT_COLUMNS) -> DataFrame:
+    return df.drop(*[c for c in columns if c in df.columns])
+
+
+def indicator_name(col: str, level: str) -> str:
+    return f"{col}_{level}"
+
+
+def one_hot_levels(df: DataFrame, columns=ONE_HOT_COLUMNS,
+                   max_levels: int = MAX_ONE_HOT_LEVELS) -> dict[str, list[str]]:
+    """Learn the sorted non-null levels of each one-hot column with one small aggregate.
+
+    The aggregate is partial per partition, so only distinct levels cross the network, and
+    the number collected is capped: more than ``max_levels`` levels raises.
+    """
+    stacked = None
+    for c in columns:
+        part = df.select(F.lit(c).alias("col"), F.col(c).cast("string").alias("level")) \
+            .where(F.col("level").isNotNull())
+        stacked = part if stacked is None else stacked.unionByName(part)
+    rows = stacked.distinct().limit(max_levels * len(columns) + 1).collect()
+    levels: dict[str, list[str]] = {c: [] for c in columns}
+    for r in rows:
+        levels[r["col"]].append(r["level"])
+    for c, lv in levels.items():
+        if len(lv) > max_levels:
+            raise ValueError(f"{c} has more than {max_levels} levels; not a category column")
+        lv.sort()
+    return levels
+
+
+def one_hot(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
+    """Add one 0/1 byte column ``<col>_<level>`` per learned level; the text column is kept.
+
+    A null or unseen value gives all-zero indicators.
+    """
+    new = {}
+    for c, lv in levels.items():
+        for level in lv:
+            new[indicator_name(c, level)] = F.coalesce(
+                (F.col(c) == F.lit(level)).cast("byte"), F.lit(0).cast("byte"))
+    return _tag(df.withColumns(new), list(new), INDICATOR)
+
+
+def complete_rows(columns) -> Column:
+    """Predicate true when every listed column is non-null."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def drop_incomplete(df: DataFrame, exempt=ONE_HOT_COLUMNS) -> DataFrame:
+    """Drop rows with a null in any column except the ``exempt`` ones.
+
+    One-hot source columns are exempt: a row with an unknown category keeps all-zero
+    indicators and still groups (as null) in lags.
+    """
+    return df.where(complete_rows([c for c in df.columns if c not in exempt]))
+
+
+def clean_visits(visits: DataFrame, levels: dict[str, list[str]] | None = None,
+                 remove_incomplete: bool = True) -> DataFrame:
+    """Full cleaning of raw visit lines (see module docstring).
+
+    ``levels`` are the one-hot levels; when None they are learned from ``visits`` before any
+    row is dropped.
+    """
+    if levels is None:
+        levels = one_hot_levels(visits)
+    out = (visits
+           .transform(parse_timestamps)
+           .transform(add_epoch_seconds)
+           .transform(cast_identifiers)
+           .transform(add_zip_code)
+           .transform(add_rates)
+           .transform(drop_redundant)
+           .transform(lambda d: one_hot(d, levels)))
+    if remove_incomplete:
+        out = drop_incomplete(out)
+    return out

@@ -1,0 +1,115 @@
+"""Lag features over irregular visit series, and first/last visit selections.
+
+``visit_lag`` gives each row the mean of a variable at the key's p-th previous distinct
+visit date. It first reduces rows to one per (key, date) with a partial aggregate, lags
+that small per-visit table with a window, and joins the lags back on (key, date). The rows
+themselves are never sorted per key, and a store holding a large share of all rows is
+spread over its many visits in the join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+LAG_TARGETS = ("qty_shrink_per_day", "shrink_value_per_day")
+
+
+def lag_name(var: str, period: int, suffix: str) -> str:
+    return f"{var}_lag{period}{suffix}"
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Left join on ``keys`` where null keys match each other (a null category is a group)."""
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, "left").drop(*[f"__r_{k}" for k in keys])
+
+
+def visit_means(df: DataFrame, keys, date_col: str, variables) -> DataFrame:
+    """One row per (keys, date) with each variable's mean."""
+    return df.groupBy(*keys, date_col).agg(*[F.avg(v).alias(v) for v in variables])
+
+
+def visit_lag(df: DataFrame, keys, date_col: str = "visit_date", variables=LAG_TARGETS,
+              periods: int = 2, suffix: str = "", remove_incomplete: bool = True) -> DataFrame:
+    """Add ``<var>_lag<p><suffix>`` for p = 1..periods: the mean at the p-th previous date.
+
+    Rows whose key has fewer than p earlier dates get null; with ``remove_incomplete`` rows
+    with any null lag are dropped. Dates are compared exactly; rows of one date share lags,
+    and a row never sees its own visit.
+    """
+    keys = list(keys)
+    means = visit_means(df, keys, date_col, variables)
+    w = Window.partitionBy(*keys).orderBy(date_col)
+    lag_cols = {lag_name(v, p, suffix): F.lag(v, p).over(w)
+                for p in range(1, periods + 1) for v in variables}
+    lagged = means.select(*keys, date_col, *[c.alias(n) for n, c in lag_cols.items()])
+    out = _null_safe_join(df, lagged, keys + [date_col])
+    if remove_incomplete:
+        cond = F.lit(True)
+        for n in lag_cols:
+            cond = cond & F.col(n).isNotNull()
+        out = out.where(cond)
+    return out
+
+
+def positional_lag(df: DataFrame, keys, row_id: str, date_col: str = "visit_date",
+                   variables=LAG_TARGETS, periods: int = 2, suffix: str = "",
+                   remove_incomplete: bool = True) -> DataFrame:
+    """Row-position variant of the lag, for comparison with row-shifting pipelines.
+
+    Rows of a key are ordered newest first (ties by ``row_id``); row k takes the mean of the
+    date found p rows later, and only the first D - p rows are filled, D being the key's
+    number of distinct dates. With several rows per date a row can receive its own visit's
+    mean. Prefer ``visit_lag``; this variant sorts each key's rows in one task.
+    """
+    keys = list(keys)
+    means = visit_means(df, keys, date_col, variables)
+    n_dates = means.groupBy(*keys).agg(F.count(F.lit(1)).alias("__d"))
+    w = Window.partitionBy(*keys).orderBy(F.col(date_col).desc(), F.col(row_id))
+    base = _null_safe_join(df, n_dates, keys).withColumn("__rn", F.row_number().over(w))
+    out = base
+    names = []
+    for p in range(1, periods + 1):
+        shifted = f"__date_p{p}"
+        out = out.withColumn(shifted, F.when(F.col("__rn") <= F.col("__d") - p,
+                                             F.lead(date_col, p).over(w)))
+        right = means.select(*keys, F.col(date_col).alias(shifted),
+                             *[F.col(v).alias(lag_name(v, p, suffix)) for v in variables])
+        out = _null_safe_join(out, right, keys + [shifted]).drop(shifted)
+        names += [lag_name(v, p, suffix) for v in variables]
+    out = out.drop("__rn", "__d")
+    if remove_incomplete:
+        cond = F.lit(True)
+        for n in names:
+            cond = cond & F.col(n).isNotNull()
+        out = out.where(cond)
+    return out
+
+
+def latest_rows(df: DataFrame, key: str = "address1", date_col: str = "visit_date") -> DataFrame:
+    """The newest row of each key (a top-1 per group that Spark limits inside each window)."""
+    w = Window.partitionBy(key).orderBy(F.col(date_col).desc())
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+
+
+def first_n_visits(df: DataFrame, n: int, actual: str, naive_lag: str, key: str = "address1",
+                   date_col: str = "visit_date") -> DataFrame:
+    """Per key, its ``n`` oldest rows numbered ``horizon`` 1..n, each carrying the first row's lag.
+
+    Input rows are one per visit (a visit rollup), so each window holds one store's visits.
+    """
+    w = Window.partitionBy(key).orderBy(date_col)
+    numbered = df.withColumn("horizon", F.row_number().over(w)).where(F.col("horizon") <= n)
+    first = Window.partitionBy(key).orderBy("horizon")
+    return numbered.select(
+        key, F.col("horizon").cast("int").alias("horizon"), date_col,
+        F.col(actual).alias("actual"),
+        F.first(naive_lag).over(first.rowsBetween(Window.unboundedPreceding,
+                                                  Window.unboundedFollowing)).alias("naive"),
+        *[c for c in df.columns if c not in (key, date_col)])

@@ -1,0 +1 @@
+SELECT line_id, lpad(CAST(CASE WHEN regexp_full_match(substr(postal_code, 1, 5), '[0-9]{5}') THEN CAST(substr(postal_code, 1, 5) AS INTEGER) END AS VARCHAR), 5, '0') AS zip_code FROM visit_lines

@@ -1,0 +1,64 @@
+"""Shared pipeline stages built from the Parquet tables in one folder.
+
+Stages are lazy DataFrames; a job that reuses one several times persists it itself.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shrinkwise.operators.cleaning import clean_visits
+from shrinkwise.operators.enrich import enrich_public
+from shrinkwise.operators.lags import visit_lag
+from shrinkwise.operators.profiles import store_table, visit_rollup
+from shrinkwise.sources import tables
+
+SPLIT_DATE = "2017-10-01 00:00:00"
+CATEGORY_KEYS = ("address1", "item_category")
+STORE_KEYS = ("address1",)
+
+
+def clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned visit lines."""
+    return clean_visits(tables.scan_visits(spark, base_dir))
+
+
+def enrich(spark: SparkSession, base_dir: str, rows: DataFrame, include_crime: bool = False,
+           remove_incomplete: bool = True) -> DataFrame:
+    return enrich_public(rows, tables.scan_food_access(spark, base_dir),
+                         tables.scan_unemployment(spark, base_dir),
+                         tables.scan_density(spark, base_dir),
+                         tables.scan_crime(spark, base_dir) if include_crime else None,
+                         include_crime=include_crime, remove_incomplete=remove_incomplete)
+
+
+def enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean visit lines with zip-level public data (incomplete rows dropped)."""
+    return enrich(spark, base_dir, clean(spark, base_dir))
+
+
+def stores(spark: SparkSession, base_dir: str, cadence_divisor: str = "visits") -> DataFrame:
+    """The store table: per-store means, items per visit, cadence, last visit and attributes."""
+    return store_table(enriched(spark, base_dir), tables.scan_store_sites(spark, base_dir),
+                       cadence_divisor=cadence_divisor)
+
+
+def lagged_by_category(spark: SparkSession, base_dir: str, periods: int = 2) -> DataFrame:
+    """Clean lines with both targets lagged per (store, category), then enriched."""
+    lagged = visit_lag(clean(spark, base_dir), CATEGORY_KEYS, periods=periods, suffix="_by_cat")
+    return enrich(spark, base_dir, lagged)
+
+
+def lagged_by_store(spark: SparkSession, base_dir: str, periods: int = 2) -> DataFrame:
+    """Clean lines with both targets lagged per store, then enriched."""
+    lagged = visit_lag(clean(spark, base_dir), STORE_KEYS, periods=periods, suffix="_by_store")
+    return enrich(spark, base_dir, lagged)
+
+
+def rollup(spark: SparkSession, base_dir: str, lag_path: str | None = None) -> DataFrame:
+    """Store-visit rows: means of every numeric column of the store-lagged lines per visit.
+
+    With ``lag_path`` the lagged, enriched lines are reused from there when already saved.
+    """
+    lagged = tables.load_or_compute(spark, lag_path, lambda: lagged_by_store(spark, base_dir))
+    return visit_rollup(lagged)

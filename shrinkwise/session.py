@@ -1,0 +1,61 @@
+"""Spark session settings suited to the shrink jobs.
+
+Adaptive execution re-plans joins at run time (broadcasting sides that turn out small,
+splitting skewed partitions such as a single very busy store), and the session time zone
+is pinned so that nothing in the library depends on the machine's zone.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(master: str | None = None, app_name: str = "shrinkwise",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    On a cluster, leave ``master`` unset so the launcher decides, and size
+    ``shuffle_partitions`` to the data (about 128-256 MB per shuffle partition).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    conf = dict(RECOMMENDED_CONF)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf.update(extra or {})
+    for key, value in conf.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured
+    return spark.sparkContext.getCheckpointDir()
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder when one is configured.
+
+    Used by iterative jobs (recursive forecasts, backtests) so that a lost executor
+    recomputes one step, not the whole chain. Without a configured folder the frame is
+    returned unchanged; its plan is then recomputed from the inputs on failure.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df

@@ -1,0 +1 @@
+"""Table sources and sinks: Parquet scans of the visit fact and lookups, saved stages."""
