@@ -1,0 +1,79 @@
+"""Item-level visit prediction jobs: feature lists, splits and per-segment models.
+
+Rows are clean visit lines lagged per (store, category) and enriched; the target is the
+quantity lost per day. Jobs that need segments take a DataFrame of ``(address1, cluster)``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shrinkwise.operators import features
+from shrinkwise.operators.linear import SegmentLinearModel, fit_segment_ols
+from shrinkwise.plans import stages
+
+VISIT_TARGET = "qty_shrink_per_day"
+VISIT_LAG1 = "qty_shrink_per_day_lag1_by_cat"
+VISIT_LAG2 = "qty_shrink_per_day_lag2_by_cat"
+
+
+def with_segments(rows: DataFrame, segments: DataFrame, key: str = "address1") -> DataFrame:
+    return rows.join(segments.select(key, "cluster"), key, "left")
+
+
+def _with_cluster_field(schema: T.StructType) -> T.StructType:
+    if "cluster" in schema.fieldNames():
+        return schema
+    return T.StructType(schema.fields + [T.StructField("cluster", T.IntegerType(), True)])
+
+
+def visit_feature_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature columns for visit prediction in model order (code-point order of names).
+
+    Only the schema of the lagged, enriched, segmented rows is needed, so no data is read.
+    """
+    schema = _with_cluster_field(stages.lagged_by_category(spark, base_dir).schema)
+    names = features.features_and_target(schema, VISIT_TARGET)
+    return spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)],
+                                 "position int, feature string")
+
+
+def visit_feature_roles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Role of each visit feature; models use measures and indicators."""
+    schema = _with_cluster_field(stages.lagged_by_category(spark, base_dir).schema)
+    names = features.features_and_target(schema, VISIT_TARGET)
+    return spark.createDataFrame(features.select_by_role(schema, names),
+                                 "feature string, role string, model_input boolean")
+
+
+def forecast_feature_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store-forecast features known before a visit: fixed list plus chain indicators."""
+    cols = stages.rollup(spark, base_dir).columns + ["avg_UPC_per_visit", "days_between_visits"]
+    return spark.createDataFrame([(n,) for n in features.select_forecast_features(cols)],
+                                 "feature string")
+
+
+def fit_visit_lag_model(rows: DataFrame, split_date: str = stages.SPLIT_DATE) -> SegmentLinearModel:
+    """Per-segment least squares of quantity lost per day on its two category lags.
+
+    ``rows`` carry a ``cluster`` column; training rows are dated before ``split_date``.
+    """
+    train = rows.where(F.col("visit_date") < F.lit(split_date).cast("timestamp_ntz"))
+    segments = [r[0] for r in rows.select("cluster").where(F.col("cluster").isNotNull())
+                .distinct().limit(100_000).collect()]
+    return fit_segment_ols(train, [VISIT_LAG1, VISIT_LAG2], VISIT_TARGET, segments=segments)
+
+
+def predict_visit_lag_model(rows: DataFrame, model: SegmentLinearModel,
+                            split_date: str = stages.SPLIT_DATE) -> DataFrame:
+    """Score each test row with its own segment's model (null without a model)."""
+    test = rows.where(F.col("visit_date") >= F.lit(split_date).cast("timestamp_ntz"))
+    return test.select("line_id", "cluster", model.predict_column().alias("prediction"))
+
+
+def split_visit_rows(rows: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
+    """Seeded stratified split of item-level rows per segment: line_id, cluster, part."""
+    return features.stratified_split(rows, "cluster", test_fraction, seed) \
+        .select("line_id", "cluster", "part")
