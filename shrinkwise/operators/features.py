@@ -108,10 +108,18 @@ def stratified_split(df: DataFrame, segment_col: str = "cluster", test_fraction:
             .drop("__h", "__b", "__before", "__seg_n", "__rank", "__cnt"))
 
 
+def _least(cols):
+    return cols[0] if len(cols) == 1 else F.least(*cols)
+
+
+def _greatest(cols):
+    return cols[0] if len(cols) == 1 else F.greatest(*cols)
+
+
 def shared_minmax(df: DataFrame, columns) -> DataFrame:
     """Scale ``columns`` to [0, 1] with one minimum and maximum shared by all of them."""
-    stats = df.agg(F.least(*[F.min(c) for c in columns]).alias("lo"),
-                   F.greatest(*[F.max(c) for c in columns]).alias("hi")).first()
+    stats = df.agg(_least([F.min(c) for c in columns]).alias("lo"),
+                   _greatest([F.max(c) for c in columns]).alias("hi")).first()
     return apply_minmax(df, columns, stats["lo"], stats["hi"])
 
 
@@ -194,8 +202,8 @@ class FeatureScaler(Estimator, _ScalerParams, DefaultParamsReadable, DefaultPara
             for c in measures:
                 aggs += [F.avg(c).alias(f"m{len(aggs)}"), F.stddev_pop(c).alias(f"s{len(aggs)}")]
         if scale and epochs:
-            aggs += [F.least(*[F.min(c) for c in epochs]).alias("__lo"),
-                     F.greatest(*[F.max(c) for c in epochs]).alias("__hi")]
+            aggs += [_least([F.min(c) for c in epochs]).alias("__lo"),
+                     _greatest([F.max(c) for c in epochs]).alias("__hi")]
         stats = {"measures": {}, "epochs": [], "lo": None, "hi": None}
         if aggs:
             row = df.agg(*aggs).first()
