@@ -1,0 +1,374 @@
+"""Store segmentation and its diagnostics.
+
+K-means runs on MLlib and is then polished with exact Lloyd steps (each one grouped
+aggregate over the store table), so every store ends nearest its own centroid and every
+centroid is the mean of its members. Diagnostics that need only small matrices (principal
+components, column distances, lasso) compute sufficient statistics in one aggregate and
+solve the d x d problem on the driver. Silhouettes compare anchor stores with all stores
+inside tasks, a bounded block of anchors at a time, so no pair of stores is ever a row.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shrinkwise.operators.features import standardize
+from shrinkwise.operators.profiles import STORE_MEANS
+
+SEGMENT_FEATURES = STORE_MEANS
+
+
+def zscored_store_features(stores: DataFrame, features=SEGMENT_FEATURES,
+                           key: str = "address1") -> DataFrame:
+    """Stores with complete features, each feature z-scored with the population deviation."""
+    complete = stores.select(key, *features).dropna(subset=list(features))
+    return standardize(complete, list(features))
+
+
+def _sq_dist(features, center) -> Column:
+    total = None
+    for f, c in zip(features, center):
+        d = F.col(f) - F.lit(float(c))
+        total = d * d if total is None else total + d * d
+    return total
+
+
+def assign_nearest(df: DataFrame, features, centers, out_col: str = "cluster") -> DataFrame:
+    """Label each row with the index of its nearest center (first on ties)."""
+    dists = [_sq_dist(features, c) for c in centers]
+    best = F.least(*dists) if len(dists) > 1 else dists[0]
+    label = None
+    for i, d in reversed(list(enumerate(dists))):
+        label = F.when(d == best, F.lit(i)) if label is None else F.when(d == best, F.lit(i)).otherwise(label)
+    return df.withColumn(out_col, label.cast("int"))
+
+
+def _centers_of(df: DataFrame, features, k: int, label: str = "cluster"):
+    rows = df.groupBy(label).agg(*[F.avg(f).alias(f) for f in features],
+                                 F.count(F.lit(1)).alias("__n")).collect()
+    centers = [None] * k
+    for r in rows:
+        centers[r[label]] = [float(r[f]) for f in features]
+    return centers
+
+
+class KMeansSegmentation:
+    """Result of :func:`kmeans_segments`: centers (in label order), labelled rows, cost."""
+
+    def __init__(self, features, centers, labelled: DataFrame):
+        self.features = list(features)
+        self.centers = centers
+        self.labelled = labelled
+
+    def wcss(self) -> float:
+        k = len(self.centers)
+        cost = None
+        for i in range(k):
+            d = F.when(F.col("cluster") == i, _sq_dist(self.features, self.centers[i]))
+            cost = d if cost is None else F.coalesce(cost, d)
+        return float(self.labelled.agg(F.sum(cost)).first()[0] or 0.0)
+
+
+def kmeans_segments(df: DataFrame, features, k: int = 4, seed: int = 42, max_iter: int = 10000,
+                    tol: float = 1e-5, max_polish: int = 200) -> KMeansSegmentation:
+    """K-means with MLlib, polished to a Lloyd fixed point, clusters renumbered by centroid.
+
+    Clusters are numbered by ascending centroid (first feature, ties by the next). The same
+    seed gives the same labels.
+    """
+    features = list(features)
+    data = df.cache()
+    vec = VectorAssembler(inputCols=features, outputCol="__v").transform(data)
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__v",
+                predictionCol="__p").fit(vec)
+    centers = [list(map(float, c)) for c in km.clusterCenters()]
+    for _ in range(max_polish):
+        labelled = assign_nearest(data, features, centers)
+        new = _centers_of(labelled, features, len(centers))
+        empty = [i for i, c in enumerate(new) if c is None]
+        if empty:
+            far = _farthest_points(labelled, features, new, len(empty))
+            for i, p in zip(empty, far):
+                new[i] = p
+        if new == centers:
+            break
+        centers = new
+    order = sorted(range(len(centers)), key=lambda i: tuple(centers[i]))
+    centers = [centers[i] for i in order]
+    labelled = assign_nearest(data, features, centers)
+    return KMeansSegmentation(features, centers, labelled)
+
+
+def _farthest_points(labelled: DataFrame, features, centers, n: int):
+    own = None
+    for i, c in enumerate(centers):
+        if c is None:
+            continue
+        d = F.when(F.col("cluster") == i, _sq_dist(features, c))
+        own = d if own is None else F.coalesce(own, d)
+    rows = labelled.select(*features, own.alias("__d")).orderBy(F.col("__d").desc()).limit(n).collect()
+    return [[float(r[f]) for f in features] for r in rows]
+
+
+def total_sum_of_squares(df: DataFrame, features) -> float:
+    """Sum over features of n times the population variance (the one-cluster cost)."""
+    aggs = [(F.count(F.col(f)) * F.var_pop(f)).alias(f) for f in features]
+    row = df.agg(*aggs).first()
+    return float(sum(row[f] or 0.0 for f in features))
+
+
+def kmeans_sweep(spark: SparkSession, df: DataFrame, features, ks=range(1, 13), seed: int = 42,
+                 max_iter: int = 10000, tol: float = 1e-5) -> DataFrame:
+    """Within-cluster sum of squares for each k (omitted when k exceeds the distinct points)."""
+    data = df.select(*features).cache()
+    distinct = data.distinct().limit(max(ks) + 1).count()
+    rows = []
+    for k in ks:
+        if k > distinct:
+            continue
+        if k == 1:
+            rows.append((k, total_sum_of_squares(data, features)))
+        else:
+            rows.append((k, kmeans_segments(data, features, k, seed, max_iter, tol).wcss()))
+    return spark.createDataFrame(rows, "k int, wcss double")
+
+
+def _anchor_partials(anchors: np.ndarray, features, n_clusters_hint=None):
+    """mapInPandas function: per batch, distance sums and counts from each anchor per cluster."""
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[features].to_numpy(dtype=float)
+            labels = pdf["cluster"].to_numpy()
+            dist = np.empty((len(anchors), len(x)))
+            for lo in range(0, len(x), 512):
+                diff = anchors[:, None, :] - x[None, lo:lo + 512, :]
+                dist[:, lo:lo + 512] = np.sqrt(np.einsum("abk,abk->ab", diff, diff))
+            out = []
+            for c in np.unique(labels):
+                m = labels == c
+                out.append(pd.DataFrame({"anchor": np.arange(len(anchors), dtype=np.int64),
+                                         "cluster": np.int32(c),
+                                         "dist_sum": dist[:, m].sum(axis=1),
+                                         "n": np.int64(m.sum())}))
+            yield pd.concat(out, ignore_index=True)
+    return run
+
+
+def _silhouette_of_anchors(points: DataFrame, anchors_pdf: pd.DataFrame, features,
+                           block: int) -> list[float]:
+    values = []
+    for start in range(0, len(anchors_pdf), block):
+        chunk = anchors_pdf.iloc[start:start + block]
+        arr = chunk[features].to_numpy(dtype=float)
+        parts = (points.select("cluster", *features)
+                 .mapInPandas(_anchor_partials(arr, features),
+                              "anchor long, cluster int, dist_sum double, n long")
+                 .groupBy("anchor", "cluster").agg(F.sum("dist_sum").alias("s"), F.sum("n").alias("n"))
+                 .collect())
+        sums: dict[int, dict[int, tuple[float, int]]] = {}
+        for r in parts:
+            sums.setdefault(r["anchor"], {})[r["cluster"]] = (r["s"], r["n"])
+        own_labels = chunk["cluster"].to_numpy()
+        for i in range(len(chunk)):
+            per = sums.get(i, {})
+            own = int(own_labels[i])
+            s_own, n_own = per.get(own, (0.0, 1))
+            if n_own <= 1:
+                values.append(0.0)
+                continue
+            a = s_own / (n_own - 1)
+            others = [s / n for c, (s, n) in per.items() if c != own and n > 0]
+            if not others:
+                values.append(0.0)
+                continue
+            b = min(others)
+            m = max(a, b)
+            values.append(0.0 if m == 0 else (b - a) / m)
+    return values
+
+
+def silhouette(points: DataFrame, features, anchors: int | None = None, seed: int = 42,
+               block: int = 2048, key: str = "address1"):
+    """Mean Euclidean silhouette; exact, or over a seeded sample of ``anchors`` stores.
+
+    Anchors are the stores with the smallest seeded hash of the key: a uniform sample
+    without replacement, fixed by the seed. Each anchor's value is exact, measured against
+    every store. Returns (n_stores, n_clusters, n_anchors, silhouette).
+    """
+    features = list(features)
+    data = points.where(F.col("cluster").isNotNull()).select(key, "cluster", *features).cache()
+    stats = data.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("cluster").alias("k")).first()
+    n, k = int(stats["n"]), int(stats["k"])
+    if k < 2:
+        return n, k, 0, None
+    m = n if anchors is None else min(anchors, n)
+    ordered = data.withColumn("__h", F.xxhash64(F.lit(seed), F.col(key)))
+    if anchors is None:
+        chunks = max(1, math.ceil(n / block))
+        values = []
+        for c in range(chunks):
+            part = ordered.where(F.pmod(F.col("__h"), F.lit(chunks)) == c) \
+                .select("cluster", *features).toPandas()
+            values += _silhouette_of_anchors(data, part, features, block)
+    else:
+        part = ordered.orderBy("__h", key).limit(m).select("cluster", *features).toPandas()
+        values = _silhouette_of_anchors(data, part, features, block)
+    return n, k, len(values), float(np.mean(values)) if values else None
+
+
+def principal_components(df: DataFrame, features, n_components: int = 2):
+    """Unit eigenvectors of the feature covariance with the largest eigenvalues.
+
+    Each is signed so that its largest-magnitude loading is positive (first such feature on a
+    tie). Returns (mean, components) with components as rows.
+    """
+    d = len(features)
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(f).alias(f"s{i}") for i, f in enumerate(features)]
+    for i in range(d):
+        for j in range(i, d):
+            aggs.append(F.sum(F.col(features[i]) * F.col(features[j])).alias(f"p{i}_{j}"))
+    row = df.agg(*aggs).first()
+    n = row["n"]
+    mean = np.array([row[f"s{i}"] / n for i in range(d)])
+    cov = np.zeros((d, d))
+    for i in range(d):
+        for j in range(i, d):
+            cov[i, j] = cov[j, i] = row[f"p{i}_{j}"] / n - mean[i] * mean[j]
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(-vals, kind="stable")[:n_components]
+    comps = []
+    for idx in order:
+        v = vecs[:, idx]
+        mags = np.abs(v)
+        top = int(np.flatnonzero(np.isclose(mags, mags.max(), rtol=0, atol=1e-12))[0])
+        comps.append(v if v[top] > 0 else -v)
+    return mean, comps
+
+
+def project(df: DataFrame, features, mean, components, names=("pc1", "pc2"), keep=("address1",)) -> DataFrame:
+    cols = []
+    for name, comp in zip(names, components):
+        expr = None
+        for f, m, w in zip(features, mean, comp):
+            t = (F.col(f) - F.lit(float(m))) * F.lit(float(w))
+            expr = t if expr is None else expr + t
+        cols.append(expr.alias(name))
+    return df.select(*keep, *cols)
+
+
+def column_distances(spark: SparkSession, df: DataFrame, columns) -> DataFrame:
+    """Cosine distance between every pair of columns, in one aggregate over all rows.
+
+    distance = 1 - sum(a*b) / (|a| |b|); null when either column is all zero. Pairs are
+    listed once, first name before second in code-point order.
+    """
+    cols = sorted(columns, key=lambda c: c.encode("utf-8"))
+    d = len(cols)
+    aggs = []
+    for i in range(d):
+        for j in range(i, d):
+            aggs.append(F.sum(F.col(cols[i]).cast("double") * F.col(cols[j]).cast("double"))
+                        .alias(f"p{i}_{j}"))
+    row = df.agg(*aggs).first()
+    out = []
+    for i in range(d):
+        for j in range(i + 1, d):
+            na, nb = row[f"p{i}_{i}"] or 0.0, row[f"p{j}_{j}"] or 0.0
+            if na == 0 or nb == 0:
+                dist = None
+            else:
+                dist = 1.0 - (row[f"p{i}_{j}"] or 0.0) / (math.sqrt(na) * math.sqrt(nb))
+            out.append((cols[i], cols[j], dist))
+    return spark.createDataFrame(out, "feature_a string, feature_b string, distance double")
+
+
+def agglomerate(names, distance: dict, thresh: float, method: str) -> dict[str, int]:
+    """Agglomerative grouping of names cut at ``thresh``; groups numbered by smallest name.
+
+    ``distance`` maps (a, b) with a < b to a distance or None (never merged). Group distance is
+    the least (single), greatest (complete) or mean (average) pairwise distance; a group pair
+    with any null distance never merges under complete or average linkage, and single linkage
+    ignores null pairs. Ties merge the pair whose smallest names come first.
+    """
+    if method not in ("single", "complete", "average"):
+        raise ValueError("method must be single, complete or average")
+    key = lambda n: n.encode("utf-8")
+    groups = [[n] for n in sorted(names, key=key)]
+
+    def pair(a, b):
+        return distance.get((a, b) if key(a) < key(b) else (b, a))
+
+    def link(g1, g2):
+        ds = [pair(a, b) for a in g1 for b in g2]
+        known = [x for x in ds if x is not None]
+        if method == "single":
+            return min(known) if known else None
+        if len(known) < len(ds):
+            return None
+        return max(known) if method == "complete" else sum(known) / len(known)
+
+    while len(groups) > 1:
+        best = None
+        for i in range(len(groups)):
+            for j in range(i + 1, len(groups)):
+                dist = link(groups[i], groups[j])
+                if dist is None or dist > thresh:
+                    continue
+                tie = sorted([min(groups[i], key=key), min(groups[j], key=key)], key=key)
+                cand = (dist, [key(t) for t in tie], i, j)
+                if best is None or cand[:2] < best[:2]:
+                    best = cand
+        if best is None:
+            break
+        _, _, i, j = best
+        groups[i] = groups[i] + groups[j]
+        del groups[j]
+    groups.sort(key=lambda g: key(min(g, key=key)))
+    return {n: gi + 1 for gi, g in enumerate(groups) for n in g}
+
+
+def lasso_coefficients(df: DataFrame, features, target: str, alpha: float,
+                       max_iter: int = 100000, tol: float = 1e-12):
+    """Lasso with free intercept on already-standardised features, by coordinate descent.
+
+    One aggregate pass collects the Gram matrix and cross-products; the d x d problem
+    minimising (1/2n) * RSS + alpha * sum |b| is solved on the driver.
+    """
+    d = len(features)
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(target).alias("sy")]
+    for i, f in enumerate(features):
+        aggs += [F.sum(f).alias(f"s{i}"), F.sum(F.col(f) * F.col(target)).alias(f"xy{i}")]
+        for j in range(i, d):
+            aggs.append(F.sum(F.col(f) * F.col(features[j])).alias(f"p{i}_{j}"))
+    row = df.agg(*aggs).first()
+    n = row["n"]
+    mx = np.array([row[f"s{i}"] / n for i in range(d)])
+    my = row["sy"] / n
+    gram = np.zeros((d, d))
+    for i in range(d):
+        for j in range(i, d):
+            gram[i, j] = gram[j, i] = row[f"p{i}_{j}"] / n - mx[i] * mx[j]
+    xy = np.array([row[f"xy{i}"] / n - mx[i] * my for i in range(d)])
+    beta = np.zeros(d)
+    for _ in range(max_iter):
+        delta = 0.0
+        for j in range(d):
+            if gram[j, j] <= 0:
+                continue
+            rho = xy[j] - gram[j] @ beta + gram[j, j] * beta[j]
+            new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / gram[j, j]
+            delta = max(delta, abs(new - beta[j]))
+            beta[j] = new
+        if delta < tol:
+            break
+    intercept = my - mx @ beta
+    return float(intercept), [float(b) for b in beta]
