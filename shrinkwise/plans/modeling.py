@@ -77,3 +77,50 @@ def split_visit_rows(rows: DataFrame, seed: int = 42, test_fraction: float = 0.2
     """Seeded stratified split of item-level rows per segment: line_id, cluster, part."""
     return features.stratified_split(rows, "cluster", test_fraction, seed) \
         .select("line_id", "cluster", "part")
+
+
+FOREST_TREES = 10
+SEED = 42
+
+
+def visit_model_inputs(rows: DataFrame) -> list[str]:
+    """Model input columns (measures and indicators) in feature-list order."""
+    return features.model_inputs(_with_cluster_field(rows.schema), VISIT_TARGET)
+
+
+def fit_segment_forests(rows: DataFrame, split_date: str = stages.SPLIT_DATE,
+                        num_trees: int = FOREST_TREES, seed: int = SEED):
+    """Scaler fitted on training rows and one random forest per segment on its training rows."""
+    from pyspark.ml.regression import RandomForestRegressor
+    from shrinkwise.operators.models import SegmentedRegressor
+    inputs = visit_model_inputs(rows)
+    train = rows.where(F.col("visit_date") < F.lit(split_date).cast("timestamp_ntz"))
+    scaler = features.FeatureScaler().fit(train)
+    forest = RandomForestRegressor(numTrees=num_trees, seed=seed)
+    model = SegmentedRegressor(forest, inputs, VISIT_TARGET).fit(scaler.transform(train))
+    return scaler, model
+
+
+def forest_test_predictions(rows: DataFrame, split_date: str = stages.SPLIT_DATE,
+                            num_trees: int = FOREST_TREES, seed: int = SEED) -> DataFrame:
+    """Per test row: its segment forest's prediction of quantity lost per day."""
+    scaler, model = fit_segment_forests(rows, split_date, num_trees, seed)
+    test = rows.where(F.col("visit_date") >= F.lit(split_date).cast("timestamp_ntz"))
+    return model.transform(scaler.transform(test)).select("line_id", "cluster", "prediction")
+
+
+def forest_top_features(rows: DataFrame, split_date: str = stages.SPLIT_DATE,
+                        num_trees: int = FOREST_TREES, seed: int = SEED, top: int = 6) -> DataFrame:
+    """Six most important features of each segment's forest."""
+    from shrinkwise.operators.models import top_importances
+    _, model = fit_segment_forests(rows, split_date, num_trees, seed)
+    return top_importances(rows.sparkSession, model, top)
+
+
+def model_comparison(spark: SparkSession, base_dir: str, folds: int = 10) -> DataFrame:
+    """Ten contiguous folds (by visit date, line, edit date): scores of 'mean' and 'ols'."""
+    from shrinkwise.operators.models import compare_linear_models, contiguous_folds
+    rows = stages.lagged_by_category(spark, base_dir)
+    keep = ["visit_date", "line_id", "last_edit_date", VISIT_TARGET, VISIT_LAG1, VISIT_LAG2]
+    folded = contiguous_folds(rows.select(*keep), ["visit_date", "line_id", "last_edit_date"], folds)
+    return compare_linear_models(spark, folded, [VISIT_LAG1, VISIT_LAG2], VISIT_TARGET, folds)
