@@ -11,9 +11,11 @@ inside tasks, a bounded block of anchors at a time, so no pair of stores is ever
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -372,3 +374,7 @@ def lasso_coefficients(df: DataFrame, features, target: str, alpha: float,
             break
     intercept = my - mx @ beta
     return float(intercept), [float(b) for b in beta]
+
+
+# Task code of this module travels with the job, so workers need not import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -115,3 +115,27 @@ def store_first_test_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each store's first twelve test visits with the naive forecast frozen at the first."""
     return first_test_visits(stages.rollup(spark, base_dir)).select(
         "address1", "horizon", "visit_date", "actual", "naive")
+
+
+def store_window_totals(spark: SparkSession, base_dir: str, start: str = WINDOW_START,
+                        end: str = WINDOW_END) -> DataFrame:
+    """Per store: expected loss over [start, end] from its segment's lag-model forecasts."""
+    from shrinkwise.plans.segmentation import store_segments
+    stores = stages.stores(spark, base_dir).cache()
+    segs = store_segments(spark, base_dir).cache()
+    rollup = stages.rollup(spark, base_dir).cache()
+    model = fit_lag_model(rollup, segs)
+    return lag_model_window_totals(rollup, stores, segs, model, start, end)
+
+
+def flagged_stores(spark: SparkSession, base_dir: str, start: str = WINDOW_START,
+                   end: str = WINDOW_END, mult_over_min: float = 4.0,
+                   amount_over_min: float = 100.0, and_or: str = "and") -> DataFrame:
+    """Stores expected to lose far more than the best store of their zip code over a window.
+
+    Stores are segmented by k-means; each segment's lag model forecasts five visits ahead from
+    the store's latest visit, dated at its cadence; the window total is compared with the
+    least positive total of the store's zip code.
+    """
+    totals = store_window_totals(spark, base_dir, start, end)
+    return forecast.peer_flag(totals, mult_over_min, amount_over_min, and_or)
