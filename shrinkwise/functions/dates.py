@@ -35,8 +35,11 @@ def parse_timestamp(col: str | Column) -> Column:
     which rejects impossible dates (``00/00/0000``, February 30th) as null.
     """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
+    # Fast path for the dominant form: exactly YYYY-MM-DD HH:MM:SS, checked without a regex.
+    plain = F.translate(text, "0123456789", "0000000000") == F.lit("0000-00-00 00:00:00")
     normalized = (
-        F.when(text.rlike(ISO_FORM), F.regexp_replace(text, r"\.\d+$", ""))
+        F.when(plain, text)
+        .when(text.rlike(ISO_FORM), F.regexp_replace(text, r"\.\d+$", ""))
         .when(text.rlike(US_DATETIME_FORM),
               F.regexp_replace(text, US_DATETIME_FORM, "$3-$1-$2 $4:$5:00"))
         .when(text.rlike(US_DATE_FORM), F.regexp_replace(text, US_DATE_FORM, "$3-$1-$2 00:00:00")))

@@ -132,6 +132,18 @@ def drop_incomplete(df: DataFrame, exempt=ONE_HOT_COLUMNS) -> DataFrame:
     return df.where(complete_rows([c for c in df.columns if c not in exempt]))
 
 
+def keep_complete(df: DataFrame, exempt=ONE_HOT_COLUMNS) -> DataFrame:
+    """Same rows as :func:`drop_incomplete`, evaluating each derived column only once.
+
+    A plain filter is pushed below the projection that derives the columns, so every
+    derived expression (date parsing above all) would run twice: once in the filter and
+    once in the projection. Emitting each complete row as a one-element array and
+    exploding it keeps the test and the values in one evaluation.
+    """
+    ok = complete_rows([c for c in df.columns if c not in exempt])
+    return df.select(F.inline(F.when(ok, F.array(F.struct(*[F.col(c) for c in df.columns])))))
+
+
 def clean_visits(visits: DataFrame, levels: dict[str, list[str]] | None = None,
                  remove_incomplete: bool = True) -> DataFrame:
     """Full cleaning of raw visit lines (see module docstring).
@@ -150,5 +162,5 @@ def clean_visits(visits: DataFrame, levels: dict[str, list[str]] | None = None,
            .transform(drop_redundant)
            .transform(lambda d: one_hot(d, levels)))
     if remove_incomplete:
-        out = drop_incomplete(out)
+        out = keep_complete(out)
     return out

@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Generated methods above the JIT size limit run interpreted; fall back to plain code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
