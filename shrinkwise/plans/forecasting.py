@@ -121,9 +121,9 @@ def store_window_totals(spark: SparkSession, base_dir: str, start: str = WINDOW_
                         end: str = WINDOW_END) -> DataFrame:
     """Per store: expected loss over [start, end] from its segment's lag-model forecasts."""
     from shrinkwise.plans.segmentation import store_segments
-    stores = stages.stores(spark, base_dir).cache()
-    segs = store_segments(spark, base_dir).cache()
-    rollup = stages.rollup(spark, base_dir).cache()
+    st = stages.Stages(spark, base_dir)
+    stores, rollup = st.stores, st.rollup
+    segs = store_segments(spark, base_dir, st).cache()
     model = fit_lag_model(rollup, segs)
     return lag_model_window_totals(rollup, stores, segs, model, start, end)
 

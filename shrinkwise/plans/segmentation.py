@@ -27,9 +27,10 @@ def fit_store_segments(stores: DataFrame, k: int = SEGMENTS, seed: int = SEED) -
     return seg.kmeans_segments(z, list(seg.SEGMENT_FEATURES), k=k, seed=seed)
 
 
-def store_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+def store_segments(spark: SparkSession, base_dir: str, st: stages.Stages | None = None) -> DataFrame:
     """Each store's segment (0..3, numbered by ascending centroid of quantity lost per day)."""
-    result = fit_store_segments(stages.stores(spark, base_dir))
+    st = st or stages.Stages(spark, base_dir)
+    result = fit_store_segments(st.stores)
     return result.labelled.select("address1", "cluster")
 
 
