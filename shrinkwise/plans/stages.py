@@ -1,13 +1,19 @@
 """Shared pipeline stages built from the Parquet tables in one folder.
 
-Stages are lazy DataFrames; a job that reuses one several times persists it itself.
+A :class:`Stages` object builds each stage once per job: the one-hot levels are learned by a
+single small aggregate, and the store- and visit-level frames that several actions of a job
+reuse are persisted (they are far smaller than the line-level data, which is never cached
+here and is recomputed from the scan when needed).
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from shrinkwise.operators.cleaning import clean_visits
+from shrinkwise.operators.cleaning import clean_visits, one_hot_levels
 from shrinkwise.operators.enrich import enrich_public
 from shrinkwise.operators.lags import visit_lag
 from shrinkwise.operators.profiles import store_table, visit_rollup
@@ -18,47 +24,87 @@ CATEGORY_KEYS = ("address1", "item_category")
 STORE_KEYS = ("address1",)
 
 
+class Stages:
+    """Lazily built stages of one job over the tables in ``base_dir``."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, lag_path: str | None = None,
+                 cadence_divisor: str = "visits"):
+        self.spark = spark
+        self.base_dir = base_dir
+        self.lag_path = lag_path
+        self.cadence_divisor = cadence_divisor
+
+    @cached_property
+    def levels(self) -> dict:
+        return one_hot_levels(tables.scan_visits(self.spark, self.base_dir))
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        """Cleaned visit lines."""
+        return clean_visits(tables.scan_visits(self.spark, self.base_dir), self.levels)
+
+    def enrich(self, rows: DataFrame, include_crime: bool = False,
+               remove_incomplete: bool = True) -> DataFrame:
+        s, b = self.spark, self.base_dir
+        return enrich_public(rows, tables.scan_food_access(s, b), tables.scan_unemployment(s, b),
+                             tables.scan_density(s, b),
+                             tables.scan_crime(s, b) if include_crime else None,
+                             include_crime=include_crime, remove_incomplete=remove_incomplete)
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """Clean visit lines with zip-level public data (incomplete rows dropped)."""
+        return self.enrich(self.clean)
+
+    @cached_property
+    def stores(self) -> DataFrame:
+        """The store table (persisted: one row per store)."""
+        return store_table(self.enriched, tables.scan_store_sites(self.spark, self.base_dir),
+                           cadence_divisor=self.cadence_divisor).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def lagged_by_category(self) -> DataFrame:
+        """Clean lines with both targets lagged per (store, category), then enriched."""
+        return self.enrich(visit_lag(self.clean, CATEGORY_KEYS, suffix="_by_cat"))
+
+    @cached_property
+    def lagged_by_store(self) -> DataFrame:
+        """Clean lines with both targets lagged per store, then enriched (reused from
+        ``lag_path`` when saved there)."""
+        return tables.load_or_compute(
+            self.spark, self.lag_path,
+            lambda: self.enrich(visit_lag(self.clean, STORE_KEYS, suffix="_by_store")))
+
+    @cached_property
+    def rollup(self) -> DataFrame:
+        """Store-visit rows (persisted: one row per store visit)."""
+        return visit_rollup(self.lagged_by_store).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned visit lines."""
-    return clean_visits(tables.scan_visits(spark, base_dir))
+    return Stages(spark, base_dir).clean
 
 
 def enrich(spark: SparkSession, base_dir: str, rows: DataFrame, include_crime: bool = False,
            remove_incomplete: bool = True) -> DataFrame:
-    return enrich_public(rows, tables.scan_food_access(spark, base_dir),
-                         tables.scan_unemployment(spark, base_dir),
-                         tables.scan_density(spark, base_dir),
-                         tables.scan_crime(spark, base_dir) if include_crime else None,
-                         include_crime=include_crime, remove_incomplete=remove_incomplete)
+    return Stages(spark, base_dir).enrich(rows, include_crime, remove_incomplete)
 
 
 def enriched(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean visit lines with zip-level public data (incomplete rows dropped)."""
-    return enrich(spark, base_dir, clean(spark, base_dir))
+    return Stages(spark, base_dir).enriched
 
 
 def stores(spark: SparkSession, base_dir: str, cadence_divisor: str = "visits") -> DataFrame:
-    """The store table: per-store means, items per visit, cadence, last visit and attributes."""
-    return store_table(enriched(spark, base_dir), tables.scan_store_sites(spark, base_dir),
-                       cadence_divisor=cadence_divisor)
+    return Stages(spark, base_dir, cadence_divisor=cadence_divisor).stores
 
 
-def lagged_by_category(spark: SparkSession, base_dir: str, periods: int = 2) -> DataFrame:
-    """Clean lines with both targets lagged per (store, category), then enriched."""
-    lagged = visit_lag(clean(spark, base_dir), CATEGORY_KEYS, periods=periods, suffix="_by_cat")
-    return enrich(spark, base_dir, lagged)
+def lagged_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Stages(spark, base_dir).lagged_by_category
 
 
-def lagged_by_store(spark: SparkSession, base_dir: str, periods: int = 2) -> DataFrame:
-    """Clean lines with both targets lagged per store, then enriched."""
-    lagged = visit_lag(clean(spark, base_dir), STORE_KEYS, periods=periods, suffix="_by_store")
-    return enrich(spark, base_dir, lagged)
+def lagged_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Stages(spark, base_dir).lagged_by_store
 
 
 def rollup(spark: SparkSession, base_dir: str, lag_path: str | None = None) -> DataFrame:
-    """Store-visit rows: means of every numeric column of the store-lagged lines per visit.
-
-    With ``lag_path`` the lagged, enriched lines are reused from there when already saved.
-    """
-    lagged = tables.load_or_compute(spark, lag_path, lambda: lagged_by_store(spark, base_dir))
-    return visit_rollup(lagged)
+    return Stages(spark, base_dir, lag_path=lag_path).rollup
