@@ -87,10 +87,11 @@ def kmeans_segments(df: DataFrame, features, k: int = 4, seed: int = 42, max_ite
     """
     features = list(features)
     data = df.cache()
-    vec = VectorAssembler(inputCols=features, outputCol="__v").transform(data)
+    vec = VectorAssembler(inputCols=features, outputCol="__v").transform(data).select("__v").cache()
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__v",
                 predictionCol="__p").fit(vec)
     centers = [list(map(float, c)) for c in km.clusterCenters()]
+    vec.unpersist()
     for _ in range(max_polish):
         labelled = assign_nearest(data, features, centers)
         new = _centers_of(labelled, features, len(centers))
@@ -267,28 +268,52 @@ def project(df: DataFrame, features, mean, components, names=("pc1", "pc2"), kee
     return df.select(*keep, *cols)
 
 
+def _partial_gram(columns):
+    """mapInPandas function: each task emits the sum of x x^T over its rows (d x d, flattened)."""
+    def run(batches):
+        total = None
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=float)
+            g = x.T @ x
+            total = g if total is None else total + g
+        if total is not None:
+            yield pd.DataFrame({"gram": [total.ravel().tolist()]})
+    return run
+
+
+def gram_matrix(df: DataFrame, columns) -> np.ndarray:
+    """Sum over all rows of x x^T for the listed columns (nulls count as 0).
+
+    Every task reduces its rows to one d x d matrix inside Python workers; only one matrix
+    per task reaches the driver, where they are added.
+    """
+    cols = list(columns)
+    data = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
+    parts = data.mapInPandas(_partial_gram(cols), "gram array<double>").collect()
+    d = len(cols)
+    total = np.zeros((d, d))
+    for r in parts:
+        total += np.array(r["gram"]).reshape(d, d)
+    return total
+
+
 def column_distances(spark: SparkSession, df: DataFrame, columns) -> DataFrame:
-    """Cosine distance between every pair of columns, in one aggregate over all rows.
+    """Cosine distance between every pair of columns over all rows.
 
     distance = 1 - sum(a*b) / (|a| |b|); null when either column is all zero. Pairs are
     listed once, first name before second in code-point order.
     """
     cols = sorted(columns, key=lambda c: c.encode("utf-8"))
     d = len(cols)
-    aggs = []
-    for i in range(d):
-        for j in range(i, d):
-            aggs.append(F.sum(F.col(cols[i]).cast("double") * F.col(cols[j]).cast("double"))
-                        .alias(f"p{i}_{j}"))
-    row = df.agg(*aggs).first()
+    gram = gram_matrix(df, cols)
     out = []
     for i in range(d):
         for j in range(i + 1, d):
-            na, nb = row[f"p{i}_{i}"] or 0.0, row[f"p{j}_{j}"] or 0.0
+            na, nb = gram[i, i], gram[j, j]
             if na == 0 or nb == 0:
                 dist = None
             else:
-                dist = 1.0 - (row[f"p{i}_{j}"] or 0.0) / (math.sqrt(na) * math.sqrt(nb))
+                dist = float(1.0 - gram[i, j] / (math.sqrt(na) * math.sqrt(nb)))
             out.append((cols[i], cols[j], dist))
     return spark.createDataFrame(out, "feature_a string, feature_b string, distance double")
 
