@@ -1,4 +1,4 @@
-"""shrinkwise: inventory-loss (shrink) analytics for retail store visits on Apache Spark.
+"""stocktake: inventory-loss analytics for retail store visits on Apache Spark.
 
 The library cleans item-level visit lines, enriches them with zip-level public data,
 builds per-visit lag features, profiles and segments stores, fits one regression model

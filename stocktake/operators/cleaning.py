@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shrinkwise.functions.dates import DATE_COLUMNS, elapsed_days, epoch_seconds, parse_timestamp
-from shrinkwise.functions.roles import EPOCH, IDENTIFIER, INDICATOR, VISIT_IDENTIFIERS
-from shrinkwise.functions.zips import zip_prefix as zip_prefix_expr
+from stocktake.functions.dates import DATE_COLUMNS, elapsed_days, epoch_seconds, parse_timestamp
+from stocktake.functions.roles import EPOCH, IDENTIFIER, INDICATOR, VISIT_IDENTIFIERS
+from stocktake.functions.zips import zip_prefix as zip_prefix_expr
 
 # Columns removed after cleaning: a copy of address2, the postal code (replaced by zip_code),
 # two constant columns and a copy of visit_date.

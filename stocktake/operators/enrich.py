@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shrinkwise.functions.zips import zip_pad
-from shrinkwise.operators.cleaning import ONE_HOT_COLUMNS, drop_incomplete
+from stocktake.functions.zips import zip_pad
+from stocktake.operators.cleaning import ONE_HOT_COLUMNS, drop_incomplete
 
 # Measures attached from each zip lookup.
 FOOD_MEASURES = ("POP2010", "LAPOP1_10", "FD_ratio")

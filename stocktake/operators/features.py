@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shrinkwise.functions.roles import EPOCH, INDICATOR, MEASURE, MODEL_ROLES, roles
+from stocktake.functions.roles import EPOCH, INDICATOR, MEASURE, MODEL_ROLES, roles
 
 # Targets and columns known only after the visit (they leak the answer).
 LEAKAGE_COLUMNS = (

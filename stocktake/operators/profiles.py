@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shrinkwise.functions.dates import SECONDS_PER_DAY, seconds_between
-from shrinkwise.functions.roles import EPOCH, INDICATOR, MEASURE, role_of
+from stocktake.functions.dates import SECONDS_PER_DAY, seconds_between
+from stocktake.functions.roles import EPOCH, INDICATOR, MEASURE, role_of
 
 STORE_KEY = "address1"
 DATE_KEY = "visit_date"

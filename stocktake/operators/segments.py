@@ -21,8 +21,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shrinkwise.operators.features import standardize
-from shrinkwise.operators.profiles import STORE_MEANS
+from stocktake.operators.features import standardize
+from stocktake.operators.profiles import STORE_MEANS
 
 SEGMENT_FEATURES = STORE_MEANS
 

@@ -2,7 +2,7 @@
 
 The lag model here predicts a store's loss per day at its next visit from its two previous
 visits, fitted per segment by least squares. Jobs that need segments take a DataFrame of
-``(address1, cluster)``; the learned segmentation lives in :mod:`shrinkwise.plans.stores`.
+``(address1, cluster)``; the learned segmentation lives in :mod:`stocktake.plans.stores`.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shrinkwise.operators import evaluation, forecast, lags, profiles
-from shrinkwise.operators.linear import SegmentLinearModel, fit_segment_ols, linear_recursion, \
+from stocktake.operators import evaluation, forecast, lags, profiles
+from stocktake.operators.linear import SegmentLinearModel, fit_segment_ols, linear_recursion, \
     recursion_terms
-from shrinkwise.plans import stages
+from stocktake.plans import stages
 
 TARGET = "shrink_value_per_day"
 LAG1 = "shrink_value_per_day_lag1_by_store"
@@ -120,7 +120,7 @@ def store_first_test_visits(spark: SparkSession, base_dir: str) -> DataFrame:
 def store_window_totals(spark: SparkSession, base_dir: str, start: str = WINDOW_START,
                         end: str = WINDOW_END) -> DataFrame:
     """Per store: expected loss over [start, end] from its segment's lag-model forecasts."""
-    from shrinkwise.plans.segmentation import store_segments
+    from stocktake.plans.segmentation import store_segments
     st = stages.Stages(spark, base_dir)
     stores, rollup = st.stores, st.rollup
     segs = store_segments(spark, base_dir, st).cache()

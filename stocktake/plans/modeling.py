@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shrinkwise.operators import features
-from shrinkwise.operators.linear import SegmentLinearModel, fit_segment_ols
-from shrinkwise.plans import stages
+from stocktake.operators import features
+from stocktake.operators.linear import SegmentLinearModel, fit_segment_ols
+from stocktake.plans import stages
 
 VISIT_TARGET = "qty_shrink_per_day"
 VISIT_LAG1 = "qty_shrink_per_day_lag1_by_cat"
@@ -92,7 +92,7 @@ def fit_segment_forests(rows: DataFrame, split_date: str = stages.SPLIT_DATE,
                         num_trees: int = FOREST_TREES, seed: int = SEED):
     """Scaler fitted on training rows and one random forest per segment on its training rows."""
     from pyspark.ml.regression import RandomForestRegressor
-    from shrinkwise.operators.models import SegmentedRegressor
+    from stocktake.operators.models import SegmentedRegressor
     inputs = visit_model_inputs(rows)
     train = rows.where(F.col("visit_date") < F.lit(split_date).cast("timestamp_ntz"))
     scaler = features.FeatureScaler().fit(train)
@@ -112,14 +112,14 @@ def forest_test_predictions(rows: DataFrame, split_date: str = stages.SPLIT_DATE
 def forest_top_features(rows: DataFrame, split_date: str = stages.SPLIT_DATE,
                         num_trees: int = FOREST_TREES, seed: int = SEED, top: int = 6) -> DataFrame:
     """Six most important features of each segment's forest."""
-    from shrinkwise.operators.models import top_importances
+    from stocktake.operators.models import top_importances
     _, model = fit_segment_forests(rows, split_date, num_trees, seed)
     return top_importances(rows.sparkSession, model, top)
 
 
 def model_comparison(spark: SparkSession, base_dir: str, folds: int = 10) -> DataFrame:
     """Ten contiguous folds (by visit date, line, edit date): scores of 'mean' and 'ols'."""
-    from shrinkwise.operators.models import compare_linear_models, contiguous_folds
+    from stocktake.operators.models import compare_linear_models, contiguous_folds
     rows = stages.lagged_by_category(spark, base_dir)
     keep = ["visit_date", "line_id", "last_edit_date", VISIT_TARGET, VISIT_LAG1, VISIT_LAG2]
     folded = contiguous_folds(rows.select(*keep), ["visit_date", "line_id", "last_edit_date"], folds)

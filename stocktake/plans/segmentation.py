@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shrinkwise.functions.roles import MODEL_ROLES, roles
-from shrinkwise.operators import segments as seg
-from shrinkwise.operators.features import standardize
-from shrinkwise.plans import modeling, stages
+from stocktake.functions.roles import MODEL_ROLES, roles
+from stocktake.operators import segments as seg
+from stocktake.operators.features import standardize
+from stocktake.plans import modeling, stages
 
 SEGMENTS = 4
 SEED = 42

@@ -13,11 +13,11 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from shrinkwise.operators.cleaning import clean_visits, one_hot_levels
-from shrinkwise.operators.enrich import enrich_public
-from shrinkwise.operators.lags import visit_lag
-from shrinkwise.operators.profiles import store_table, visit_rollup
-from shrinkwise.sources import tables
+from stocktake.operators.cleaning import clean_visits, one_hot_levels
+from stocktake.operators.enrich import enrich_public
+from stocktake.operators.lags import visit_lag
+from stocktake.operators.profiles import store_table, visit_rollup
+from stocktake.sources import tables
 
 SPLIT_DATE = "2017-10-01 00:00:00"
 CATEGORY_KEYS = ("address1", "item_category")

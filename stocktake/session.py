@@ -1,4 +1,4 @@
-"""Spark session settings suited to the shrink jobs.
+"""Spark session settings suited to the inventory-loss jobs.
 
 Adaptive execution re-plans joins at run time (broadcasting sides that turn out small,
 splitting skewed partitions such as a single very busy store), and the session time zone
@@ -22,7 +22,7 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "shrinkwise",
+def build_session(master: str | None = None, app_name: str = "stocktake",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 

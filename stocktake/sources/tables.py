@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shrinkwise.functions.dates import DATE_COLUMNS
+from stocktake.functions.dates import DATE_COLUMNS
 
 VISIT_TABLE = "visit_lines"
 STORE_SITES = "store_sites"

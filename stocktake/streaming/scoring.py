@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shrinkwise.plans.pipelines import VisitModels, score_new_visits
+from stocktake.plans.pipelines import VisitModels, score_new_visits
 
 
 def start_scoring_stream(spark: SparkSession, models_dir: str, history_dir: str, lookups_dir: str,

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from shrinkwise.session import build_session
+from stocktake.session import build_session
 
 
 def data_root() -> str:
@@ -12,11 +12,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="shrinkwise-tests", shuffle_partitions=8,
+    session = build_session("local[4]", app_name="stocktake-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shrinkwise-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stocktake-ckpt-"))
     yield session
 
 

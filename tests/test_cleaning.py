@@ -4,9 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shrinkwise.functions.dates import elapsed_days, epoch_seconds, parse_timestamp
-from shrinkwise.functions.zips import zip_pad, zip_prefix
-from shrinkwise.operators import cleaning
+from stocktake.functions.dates import elapsed_days, epoch_seconds, parse_timestamp
+from stocktake.functions.zips import zip_pad, zip_prefix
+from stocktake.operators import cleaning
 
 
 def test_parse_forms(spark):
@@ -68,7 +68,7 @@ def test_one_hot_levels_and_nulls(spark):
 
 
 def test_clean_visits_on_odd_rows(spark, odd_dir):
-    from shrinkwise.plans import stages
+    from stocktake.plans import stages
     clean = stages.clean(spark, odd_dir)
     assert clean.where(F.col("address1").isNull()).count() == 0
     assert clean.where(F.col("qty_shrink_per_day").isNull()).count() == 0

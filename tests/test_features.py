@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shrinkwise.operators import features
+from stocktake.operators import features
 
 
 def test_features_sorted_by_code_point_and_target_required():

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from shrinkwise.operators import lags
+from stocktake.operators import lags
 
 ROWS = [(1, "k", dt.datetime(2017, 1, 1), 5.0), (2, "k", dt.datetime(2017, 1, 2), 10.0),
         (3, "k", dt.datetime(2017, 1, 2), 20.0), (4, "k", dt.datetime(2017, 1, 3), 30.0),

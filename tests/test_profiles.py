@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from shrinkwise.operators import profiles
+from stocktake.operators import profiles
 
 
 def _visits(spark):

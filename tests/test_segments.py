@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shrinkwise.operators import segments as seg
+from stocktake.operators import segments as seg
 
 
 def _blobs(spark, n=40, seed=3):
@@ -60,7 +60,7 @@ def test_lasso_zero_above_alpha_max(spark):
     rng = np.random.default_rng(0)
     rows = [(float(a), float(b), float(2 * a + rng.normal(0, 0.1))) for a, b in rng.normal(size=(200, 2))]
     df = spark.createDataFrame(rows, "a double, b double, y double")
-    from shrinkwise.operators.features import standardize
+    from stocktake.operators.features import standardize
     z = standardize(df, ["a", "b"])
     data = [(r["a"], r["b"], r["y"]) for r in z.collect()]
     ys = np.array([d[2] for d in data])
