@@ -7,7 +7,11 @@ is pinned so that nothing in the library depends on the machine's zone.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -41,23 +45,33 @@ def build_session(master: str | None = None, app_name: str = "stocktake",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder that all executors share, as ``spark.checkpoint.dir`` names it.
+
+    A local session without the setting gets a new temporary folder. On a cluster the setting
+    is required, since executors cannot see each other's disks.
+    """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    return spark.sparkContext.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stocktake-"))
+    return configured or context.getCheckpointDir()
+
+
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """URI of a new folder for files that executors exchange, within the shared checkpoint folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}")
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    return system.makeQualified(path).toUri().toString()
 
 
-def cut_lineage(df):
-    """Checkpoint ``df`` to the shared checkpoint folder when one is configured.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder.
 
-    Used by iterative jobs (recursive forecasts, backtests) so that a lost executor
-    recomputes one step, not the whole chain. Without a configured folder the frame is
-    returned unchanged; its plan is then recomputed from the inputs on failure.
+    A lost executor then costs one step of an iterative job, not the whole chain.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
