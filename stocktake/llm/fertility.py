@@ -157,6 +157,13 @@ def with_verdicts(measured: DataFrame, bands: dict[str, Band] = BANDS) -> DataFr
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & within)
 
 
+def drop_rejected(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
+    """The rows of ``docs`` that pass the rules; rows that share a doc_id go if one of them is rejected."""
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    rejected = with_verdicts(measure_texts(docs, path)).where("NOT kept").select(F.col("doc_id").alias("rejected_id"))
+    return docs.join(rejected, F.col("doc_id").cast("long").eqNullSafe(rejected["rejected_id"]), "left_anti")
+
+
 def document_quality(spark: SparkSession, base_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Figures and verdict of each document."""
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
