@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import math
 import os
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm.chunks import ChunkCache, spaced_chunks
+from stocktake.llm.chunks import ChunkCache, held, small_batches, spaced_chunks
 from stocktake.sources.tables import read_table
 
 #: Words with their leading space, numbers, other signs, and white space are encoded separately.
@@ -160,7 +159,6 @@ class PrefixCoder:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
 def text_encoder(rank_path: str) -> tuple[PrefixCoder, ChunkCache]:
     """A coder and a cache from a text's chunks to their ids as little-endian 32-bit integers."""
     coder, pieces = PrefixCoder(load_ranks(rank_path)), regex.compile(SPLIT_PATTERN)
@@ -179,8 +177,8 @@ def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
     text counts as empty and gives no ids. Every input row gives one row, repeated ones too.
     """
     def encode(batches):
-        coder, cache = text_encoder(rank_path)
-        for batch in batches:
+        coder, cache = held(text_encoder, rank_path)
+        for batch in small_batches(batches):
             ids = [b"".join(map(cache.__getitem__, spaced_chunks(text or ""))) for text in batch["text"].to_pylist()]
             decoded = [coder.decode(np.frombuffer(x, dtype="<u4").tolist()) for x in ids]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary()),

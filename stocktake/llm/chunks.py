@@ -7,7 +7,10 @@ faster than encoding every text, and gives the same ids.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+
+import pyarrow as pa
 
 _BEFORE_WORD = re.compile(r"(?<=\S) (?=\S)")
 
@@ -39,3 +42,38 @@ class ChunkCache(dict):
                 self.clear()
             self[chunk] = value
         return value
+
+
+class BatchCache(dict):
+    """Maps words to encodings, which ``encode`` finds for many words at once.
+
+    Encodings add up: that of a word with a full stop or comma after a letter is made from the parts',
+    since patterns of tokenizers separate letters from signs. The cache is emptied when full.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable], entries: int = 600_000):
+        super().__init__()
+        self.encode, self.entries = encode, entries
+
+    def learn(self, words: set[str]) -> None:
+        """Make sure that all ``words`` are in the cache."""
+        if len(self) > self.entries:
+            self.clear()
+        new = words.difference(self)
+        ended = [word for word in new if word[-1:] in (".", ",") and word[-2:-1].isalpha()]
+        plain = list(new.difference(ended).union([word[:-1] for word in ended], ".,").difference(self))
+        self.update(zip(plain, self.encode(plain)))
+        self.update([(word, self[word[:-1]] + self[word[-1]]) for word in ended])
+
+
+@lru_cache(maxsize=1)
+def held(make: Callable, path: str):
+    """``make(path)``, kept by a Python worker for its next task until it needs another one."""
+    return make(path)
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of few rows, which bounds the memory that lists of words take."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)

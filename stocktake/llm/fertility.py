@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.llm.chunks import BatchCache, held, small_batches
 from stocktake.llm.words import IS_SPACE, window_hashes, word_hashes
 from stocktake.sources.tables import read_table
 
@@ -82,22 +82,20 @@ def repeated_lines(data: bytes) -> int:
 
 
 class Fertility:
-    """Encodes words with a sentencepiece vocabulary and keeps the results of the last million."""
+    """Encodes words with a sentencepiece vocabulary."""
 
-    def __init__(self, path: str, entries: int = 700_000):
+    def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
-        self.pieces, self.entries, self.known = SentencePieceProcessor(model_file=path), entries, {}
-        self.is_byte = np.array([self.pieces.is_byte(i) for i in range(self.pieces.get_piece_size())])
+        pieces = SentencePieceProcessor(model_file=path)
+        self.is_byte = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
+        self.known = BatchCache(lambda words: [np.array(ids, dtype="<u2").tobytes()
+                                               for ids in pieces.encode(words, num_threads=1)])
 
     def measure(self, texts: list[str]) -> list[tuple[int, float, float]]:
         """Number, share of byte tokens and entropy in bits of each text's tokens."""
         split = [text.split() for text in texts]
-        if len(self.known) > self.entries:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        self.known.update((word, np.array(ids, dtype="<u2").tobytes())
-                          for word, ids in zip(new, self.pieces.encode(new, num_threads=1)))
+        self.known.learn(set().union(*split))
         out = []
         for words in split:
             ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u2")
@@ -111,11 +109,6 @@ class Fertility:
         return out
 
 
-@lru_cache(maxsize=2)
-def fertility_of(path: str) -> Fertility:
-    return Fertility(path)
-
-
 def text_rules(data: bytes) -> tuple[int, int, int, int, int, int, str]:
     """Words, their characters, symbols, repeated lines, repeated words, letters and the main script."""
     buf = np.frombuffer(data, dtype=np.uint8)
@@ -133,8 +126,8 @@ def measure_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     names = [field.split()[0] for field in RESULT.split(", ")]
 
     def measure(batches):
-        fertility = fertility_of(vocabulary_path)
-        for batch in batches:
+        fertility = held(Fertility, vocabulary_path)
+        for batch in small_batches(batches):
             texts = [text or "" for text in batch["text"].to_pylist()]
             columns = zip(*(text_rules(text.encode()) + own for text, own in zip(texts, fertility.measure(texts))))
             columns = list(columns) or [[] for _ in names[1:]]

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.llm.chunks import BatchCache, held
 from stocktake.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -49,38 +49,31 @@ def balanced_parts(texts: list[str], size: int = BATCH_BYTES) -> Iterator[tuple[
 class TokenCounter:
     """Counts tokens by encoding each batch's unknown words together and keeping their lengths."""
 
-    def __init__(self, path: str, entries: int = 1_500_000):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.entries, self.known = Tokenizer.from_file(path), entries, {}
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.known = BatchCache(lambda words: map(len, tokenizer.encode_batch_fast(words, add_special_tokens=False)),
+                                entries=1_000_000)
 
     def counts(self, texts: list[str]) -> np.ndarray:
         """Number of tokens of each text, without added special tokens."""
         totals = np.zeros(len(texts), dtype=np.int64)
         for rows, parts in balanced_parts(texts):
             words = [part.split(" ") for part in parts]
-            if len(self.known) > self.entries:
-                self.known.clear()
-            new = list(set().union(*words).difference(self.known))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, map(len, encoded)))
+            self.known.learn(set().union(*words))
             for row, own in zip(rows, words):
                 totals[row] += sum(map(self.known.__getitem__, own))
         return totals
 
 
-@lru_cache(maxsize=2)
-def token_counter(path: str) -> TokenCounter:
-    return TokenCounter(path)
-
-
 def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """Per row: doc_id, n_bytes (UTF-8) and n_tokens of its whole text; null counts as empty."""
     def count(batches):
-        counter = token_counter(vocabulary_path)
+        counter = held(TokenCounter, vocabulary_path)
         for batch in batches:
             counts = counter.counts([text or "" for text in batch["text"].to_pylist()])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(counts)],

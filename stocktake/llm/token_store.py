@@ -19,7 +19,6 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm.chunks import spaced_chunks
+from stocktake.llm.chunks import BatchCache, held, small_batches, spaced_chunks
 from stocktake.session import cut_lineage, shared_folder
 from stocktake.sources.tables import read_table
 
@@ -120,29 +119,22 @@ class TokenStore:
 class TextEncoder:
     """Encodes texts with a tokenizers file; unknown words of a batch are encoded together."""
 
-    def __init__(self, path: str, entries: int = 700_000):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.entries, self.known = Tokenizer.from_file(path), entries, {}
-        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        tokenizer = Tokenizer.from_file(path)
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.known = BatchCache(lambda chunks: [np.array(x.ids, dtype="<u4").tobytes() for x in
+                                                tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as bytes. A text that spells an added token is encoded as a whole."""
         split = [[text] if any(a in text for a in self.added) else spaced_chunks(text) for text in texts]
-        if len(self.known) > self.entries:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((chunk, np.array(x.ids, dtype="<u4").tobytes()) for chunk, x in zip(new, encoded))
+        self.known.learn(set().union(*split))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
 
 
-@lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    return TextEncoder(path)
-
-
 def write_tokens(docs: DataFrame, folder: str, vocabulary_path: str, end_id: int = 2) -> DataFrame:
     """Write the ids of all whole texts to files in ``folder``; return one row per file.
 
@@ -154,16 +146,14 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary_path: str, end_id: int
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def write(batches):
-        encoder, store = text_encoder(vocabulary_path), None
+        encoder, store = held(TextEncoder, vocabulary_path), None
         target, base = fs.FileSystem.from_uri(folder)
         name = f"{base}/tokens-{TaskContext.get().partitionId():06d}.zst"
 
         def documents():
-            for batch in batches:
-                for k in range(0, batch.num_rows, 256):
-                    part = batch.slice(k, 256)
-                    ids = encoder.encode([text or "" for text in part["text"].to_pylist()])
-                    yield from ((doc_id, x + end) for doc_id, x in zip(part["doc_id"].to_pylist(), ids))
+            for batch in small_batches(batches):
+                ids = encoder.encode([text or "" for text in batch["text"].to_pylist()])
+                yield from ((doc_id, x + end) for doc_id, x in zip(batch["doc_id"].to_pylist(), ids))
 
         rows = documents()
         store = next(rows, None)
