@@ -57,9 +57,10 @@ def set_signatures(docs: DataFrame) -> DataFrame:
 
 
 def shared_grams(docs: DataFrame, buckets: int) -> DataFrame:
-    """For each entry, the n-grams that other entries hold too, in parts: entry, grams, holders.
+    """The n-grams of each entry that other entries hold too, the rarest first: entry, grams.
 
-    N-grams travel as packed arrays, ten bytes each, so this exchange is about as large as the texts.
+    N-grams travel to their buckets and back to their entries as packed arrays, so the exchanges have few
+    rows and the first is about as large as the texts. Entries that share nothing are left out.
     """
     def deal(batches):
         sent: set[int] = set()
@@ -107,16 +108,36 @@ def shared_grams(docs: DataFrame, buckets: int) -> DataFrame:
         sizes = np.diff(np.append(starts, len(gram)))
         holders = np.repeat(sizes, sizes)
         entry, gram, holders = entry[holders > 1], gram[holders > 1], holders[holders > 1]
-        order = np.argsort(entry, kind="stable")
-        entry, gram, holders = entry[order], gram[order], holders[order]
-        starts = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]])) if len(entry) else np.empty(0, int)
+        target = entry.view(np.uint64) % np.uint64(buckets)
+        order = np.lexsort((entry, target))
+        cuts = np.searchsorted(target[order], np.arange(buckets + 1, dtype=np.uint64))
+        rows = []
+        for k in np.flatnonzero(np.diff(cuts)):
+            own = order[cuts[k]:cuts[k + 1]]
+            held, counts = np.unique(entry[own], return_counts=True)
+            rows.append((int(k), held.tobytes(), counts.astype(np.uint32).tobytes(), gram[own].tobytes(),
+                         holders[own].astype(np.uint32).tobytes()))
+        kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
+        columns = zip(*rows) if rows else [[]] * 5
+        return pa.table(dict(zip(("target", "entries", "counts", "grams", "holders"), map(pa.array, columns, kinds))))
+
+    def gather(table: pa.Table) -> pa.Table:
+        def joined(name: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
+
+        entry = np.repeat(joined("entries", np.int64), joined("counts", np.uint32))
+        gram, holders = joined("grams", np.int64), joined("holders", np.uint32)
+        order = np.lexsort((gram, holders, entry))
+        entry, gram = entry[order], gram[order]
+        starts = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]]))
         offsets = pa.array(np.append(starts, len(entry)), pa.int32())
-        return pa.table({"entry": entry[starts], "grams": pa.ListArray.from_arrays(offsets, pa.array(gram)),
-                         "holders": pa.ListArray.from_arrays(offsets, pa.array(holders.astype(np.int64)))})
+        return pa.table({"entry": entry[starts], "grams": pa.ListArray.from_arrays(offsets, pa.array(gram))})
 
     packed = docs.select(F.col("text").cast("binary")).mapInArrow(
         deal, "bucket int, entries binary, owner binary, grams binary")
-    return packed.groupBy("bucket").applyInArrow(meet, "entry long, grams array<long>, holders array<long>")
+    shared = packed.groupBy("bucket").applyInArrow(
+        meet, "target int, entries binary, counts binary, grams binary, holders binary")
+    return shared.groupBy("target").applyInArrow(gather, "entry long, grams array<long>")
 
 
 def linked_roots(sets: list[np.ndarray], sizes: np.ndarray, queries: np.ndarray, members: np.ndarray,
@@ -196,14 +217,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     entries = signed.where("entry IS NOT NULL").groupBy("entry").agg(
         F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("size"))
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = shared_grams(docs, buckets).groupBy("entry").agg(
-        F.flatten(F.collect_list(F.arrays_zip("holders", "grams"))).alias("grams"))
     needed = F.ceil(F.col("size") * PERCENT / 100)
-    alike = cut_lineage(parts.join(entries, "entry").where(F.size("grams") >= needed).select(
-        "entry", "size", F.array_sort("grams").alias("grams"), needed.cast("int").alias("needed")))
+    alike = cut_lineage(shared_grams(docs, buckets).join(entries, "entry").where(F.size("grams") >= needed).select(
+        "entry", "size", "grams", needed.cast("int").alias("needed")))
 
     rare = F.slice("grams", 1, F.size("grams") - F.col("needed") + 1)
-    keys = alike.select("entry", F.explode(rare["grams"]).alias("gram"))
+    keys = alike.select("entry", F.explode(rare).alias("gram"))
     hubs = keys.groupBy("gram").agg(F.min("entry").alias("hub"), F.count("*").alias("n")).where("n > 1")
     hoods = connected_components(keys.join(hubs, "gram").select(F.col("entry").alias("a"), F.col("hub").alias("b")))
 
@@ -224,7 +243,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                             np.flatnonzero(part == j))
         return pd.DataFrame({"a": entry, "b": entry[root]})[root != np.arange(len(root))]
 
-    sets = alike.select("entry", "size", F.col("grams.grams").alias("grams"))
+    sets = alike.select("entry", "size", "grams")
     links = placed.join(sets, "entry").groupBy("split", "block", "i", "j").applyInPandas(join, "a long, b long")
     merged = connected_components(links).withColumnRenamed("node", "entry")
     named = merged.join(entries, "entry").groupBy("root").agg(F.min("least_id").alias("component"))
