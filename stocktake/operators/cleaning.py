@@ -76,7 +76,8 @@ def drop_redundant(df: DataFrame, columns=REDUNDANT_COLUMNS) -> DataFrame:
 
 
 def indicator_name(col: str, level: str) -> str:
-    return f"{col}_{level}"
+    """Name of a level's indicator; dots would read as struct fields and become underscores."""
+    return f"{col}_{level}".replace(".", "_")
 
 
 def one_hot_levels(df: DataFrame, columns=ONE_HOT_COLUMNS,
@@ -109,9 +110,11 @@ def one_hot(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
     """
     new = {}
     for c, lv in levels.items():
+        names: dict[str, list[str]] = {}
         for level in lv:
-            new[indicator_name(c, level)] = F.coalesce(
-                (F.col(c) == F.lit(level)).cast("byte"), F.lit(0).cast("byte"))
+            names.setdefault(indicator_name(c, level), []).append(level)
+        for name, own in names.items():
+            new[name] = F.coalesce(F.col(c).isin(own).cast("byte"), F.lit(0).cast("byte"))
     return _tag(df.withColumns(new), list(new), INDICATOR)
 
 

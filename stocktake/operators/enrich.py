@@ -44,16 +44,10 @@ def enrich_by_zip(visits: DataFrame, food: DataFrame, unemployment: DataFrame,
     return zero_to_null(out)
 
 
-def city_key(col: str):
-    """Normalised city/state text: trimmed and lower-cased, so 'AUSTIN ' matches 'Austin'."""
-    return F.lower(F.trim(F.col(col)))
-
-
 def enrich_by_city(visits: DataFrame, crime: DataFrame, measures=CRIME_MEASURES) -> DataFrame:
-    """Attach city-level crime rates on (state, city), compared after trimming and lower-casing."""
-    right = crime.select(city_key("state").alias("__state"), city_key("city").alias("__city"),
-                         *measures)
-    cond = (city_key("state") == F.col("__state")) & (city_key("city") == F.col("__city"))
+    """Attach city-level crime rates on (state, city), compared exactly as stored."""
+    right = crime.select(F.col("state").alias("__state"), F.col("city").alias("__city"), *measures)
+    cond = (F.col("state") == F.col("__state")) & (F.col("city") == F.col("__city"))
     return visits.join(right, cond, "left").drop("__state", "__city")
 
 

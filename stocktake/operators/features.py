@@ -12,7 +12,7 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,12 +83,13 @@ def stratified_split(df: DataFrame, segment_col: str = "cluster", test_fraction:
                      seed: int = 42, part_col: str = "part", bucket_bits: int = 16) -> DataFrame:
     """Seeded split with exactly round(test_fraction * n) test rows (half up) per segment.
 
-    Each row gets a 64-bit hash of the seed and all its values; in each segment the rows with
+    Each row gets a 64-bit hash of the seed and its values other than floating-point ones, whose last
+    digits depend on how rows were partitioned when means were taken; in each segment the rows with
     the smallest hashes are test. The rank is computed without a per-segment window: rows
     are ranked inside (segment, hash bucket) and offset by the counts of earlier buckets,
     which come from a small aggregate. The result depends only on the seed and the values.
     """
-    value_cols = [F.col(c) for c in df.columns]
+    value_cols = [F.col(c) for c, kind in df.dtypes if kind not in ("double", "float")]
     h = F.xxhash64(F.lit(seed), *value_cols)
     shift = 64 - bucket_bits
     tagged = df.withColumn("__h", h).withColumn(
@@ -142,14 +143,14 @@ def standardize_stats(df: DataFrame, columns) -> dict[str, tuple[float | None, f
     return {c: (row[f"{c}__m"], row[f"{c}__s"]) for c in columns}
 
 
-def apply_standardize(df: DataFrame, stats) -> DataFrame:
-    """z = (x - mean) / sd; a constant (or empty) column becomes 0."""
+def apply_standardize(df: DataFrame, stats, prefix: str = "") -> DataFrame:
+    """z = (x - mean) / sd in column ``prefix`` + name; a constant (or empty) column becomes 0."""
     out = {}
     for c, (mean, sd) in stats.items():
         if mean is None or sd is None or sd == 0:
-            out[c] = F.when(F.col(c).isNotNull(), F.lit(0.0))
+            out[prefix + c] = F.when(F.col(c).isNotNull(), F.lit(0.0))
         else:
-            out[c] = (F.col(c).cast("double") - F.lit(float(mean))) / F.lit(float(sd))
+            out[prefix + c] = (F.col(c).cast("double") - F.lit(float(mean))) / F.lit(float(sd))
     return df.withColumns(out)
 
 
@@ -168,10 +169,13 @@ class _ScalerParams(Params):
                         TypeConverters.toListString)
     epochCols = Param(Params._dummy(), "epochCols", "epoch columns (default: by role)",
                       TypeConverters.toListString)
+    outputPrefix = Param(Params._dummy(), "outputPrefix", "prefix of the z-scored columns' names; "
+                         "with one, the values in their own units stay", TypeConverters.toString)
 
     def __init__(self):
         super().__init__()
-        self._setDefault(standardizeMeasures=True, scaleEpochs=True, measureCols=[], epochCols=[])
+        self._setDefault(standardizeMeasures=True, scaleEpochs=True, measureCols=[], epochCols=[],
+                         outputPrefix="")
 
 
 class FeatureScaler(Estimator, _ScalerParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -182,7 +186,7 @@ class FeatureScaler(Estimator, _ScalerParams, DefaultParamsReadable, DefaultPara
 
     @keyword_only
     def __init__(self, *, standardizeMeasures=True, scaleEpochs=True, measureCols=None,
-                 epochCols=None):
+                 epochCols=None, outputPrefix=None):
         super().__init__()
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
@@ -239,18 +243,13 @@ class FeatureScalerModel(Model, _ScalerParams, DefaultParamsReadable, DefaultPar
         out = df
         if st.get("measures"):
             out = apply_standardize(out, {c: tuple(v) for c, v in st["measures"].items()
-                                          if c in out.columns})
+                                          if c in out.columns}, self.getOrDefault("outputPrefix"))
         if st.get("epochs"):
             out = apply_minmax(out, [c for c in st["epochs"] if c in out.columns],
                                st["lo"], st["hi"])
         return out
 
 
-def feature_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """Small helper: a DataFrame of feature-list rows (bounded by the number of columns)."""
-    return spark.createDataFrame(rows, schema)
-
-
 __all__ = [
     "LEAKAGE_COLUMNS", "FORECAST_FEATURES", "features_and_target", "select_by_role",
     "model_inputs", "select_forecast_features", "time_split", "stratified_split",

@@ -79,7 +79,7 @@ class KMeansSegmentation:
 
 
 def kmeans_segments(df: DataFrame, features, k: int = 4, seed: int = 42, max_iter: int = 10000,
-                    tol: float = 1e-5, max_polish: int = 200) -> KMeansSegmentation:
+                    tol: float = 1e-5, max_polish: int = 10_000) -> KMeansSegmentation:
     """K-means with MLlib, polished to a Lloyd fixed point, clusters renumbered by centroid.
 
     Clusters are numbered by ascending centroid (first feature, ties by the next). The same

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stocktake.functions.roles import MEASURE, columns_with_role
 from stocktake.operators import features
 from stocktake.operators.linear import SegmentLinearModel, fit_segment_ols
 from stocktake.plans import stages
@@ -62,7 +63,7 @@ def fit_visit_lag_model(rows: DataFrame, split_date: str = stages.SPLIT_DATE) ->
     """
     train = rows.where(F.col("visit_date") < F.lit(split_date).cast("timestamp_ntz"))
     segments = [r[0] for r in rows.select("cluster").where(F.col("cluster").isNotNull())
-                .distinct().limit(100_000).collect()]
+                .distinct().collect()]
     return fit_segment_ols(train, [VISIT_LAG1, VISIT_LAG2], VISIT_TARGET, segments=segments)
 
 
@@ -79,9 +80,19 @@ def split_visit_rows(rows: DataFrame, seed: int = 42, test_fraction: float = 0.2
         .select("line_id", "cluster", "part")
 
 
-FOREST_TREES = 10
+FOREST_TREES, FOREST_DEPTH = 10, 5
 SEED = 42
 
+#: Models read measures under this prefix; the columns themselves keep their own units.
+SCALED = "scaled_"
+
+
+def fit_input_scaler(train: DataFrame, inputs: list[str]):
+    """Scaler of the measures among ``inputs``, learned from training rows, and the models' input names."""
+    measures = columns_with_role(train.schema, MEASURE, columns=inputs)
+    scaler = features.FeatureScaler(measureCols=measures, scaleEpochs=False, outputPrefix=SCALED).fit(train)
+    return scaler, [SCALED + c if c in measures else c for c in inputs]
+
 
 def visit_model_inputs(rows: DataFrame) -> list[str]:
     """Model input columns (measures and indicators) in feature-list order."""
@@ -95,9 +106,9 @@ def fit_segment_forests(rows: DataFrame, split_date: str = stages.SPLIT_DATE,
     from stocktake.operators.models import SegmentedRegressor
     inputs = visit_model_inputs(rows)
     train = rows.where(F.col("visit_date") < F.lit(split_date).cast("timestamp_ntz"))
-    scaler = features.FeatureScaler().fit(train)
-    forest = RandomForestRegressor(numTrees=num_trees, seed=seed)
-    model = SegmentedRegressor(forest, inputs, VISIT_TARGET).fit(scaler.transform(train))
+    scaler, names = fit_input_scaler(train, inputs)
+    forest = RandomForestRegressor(numTrees=num_trees, maxDepth=FOREST_DEPTH, seed=seed)
+    model = SegmentedRegressor(forest, names, VISIT_TARGET).fit(scaler.transform(train))
     return scaler, model
 
 
@@ -114,7 +125,8 @@ def forest_top_features(rows: DataFrame, split_date: str = stages.SPLIT_DATE,
     """Six most important features of each segment's forest."""
     from stocktake.operators.models import top_importances
     _, model = fit_segment_forests(rows, split_date, num_trees, seed)
-    return top_importances(rows.sparkSession, model, top)
+    return top_importances(rows.sparkSession, model, top).withColumn(
+        "feature", F.regexp_replace("feature", f"^{SCALED}", ""))
 
 
 def model_comparison(spark: SparkSession, base_dir: str, folds: int = 10) -> DataFrame:

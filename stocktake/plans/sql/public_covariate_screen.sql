@@ -36,8 +36,8 @@ rows AS (
   LEFT JOIN (SELECT zip_code, CASE WHEN lower(CAST(POP2010 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE POP2010 END AS POP2010, CASE WHEN lower(CAST(LAPOP1_10 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE LAPOP1_10 END AS LAPOP1_10, CASE WHEN lower(CAST(FD_ratio AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE FD_ratio END AS FD_ratio FROM food_access) f ON c.zip_code = f.zip_code
   LEFT JOIN (SELECT zip, CASE WHEN lower(CAST(unemp_rate AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE unemp_rate END AS unemp_rate FROM unemployment) u ON c.zip_code = u.zip
   LEFT JOIN (SELECT zcta, CASE WHEN lower(CAST(dens_sq_mile AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE dens_sq_mile END AS dens_sq_mile FROM pop_density) d ON c.zip_code = d.zcta
-  LEFT JOIN (SELECT lower(trim(state)) AS st, lower(trim(city)) AS ct, CASE WHEN lower(CAST(violent_per_1k AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE violent_per_1k END AS violent_per_1k, CASE WHEN lower(CAST(property_per_1k AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE property_per_1k END AS property_per_1k FROM crime_rates) k
-    ON lower(trim(c.state)) = k.st AND lower(trim(c.city)) = k.ct
+  LEFT JOIN (SELECT state AS st, city AS ct, CASE WHEN lower(CAST(violent_per_1k AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE violent_per_1k END AS violent_per_1k, CASE WHEN lower(CAST(property_per_1k AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE property_per_1k END AS property_per_1k FROM crime_rates) k
+    ON c.state = k.st AND c.city = k.ct
 )
 SELECT 'POP2010' AS measure, count(POP2010) / count(*) AS coverage, CAST(count(CASE WHEN POP2010 IS NOT NULL AND shrink_value_per_day IS NOT NULL THEN 1 END) AS BIGINT) AS n_pairs, CASE WHEN count(CASE WHEN POP2010 IS NOT NULL AND shrink_value_per_day IS NOT NULL THEN 1 END) >= 2 AND NOT lower(CAST(corr(POP2010, shrink_value_per_day) AS VARCHAR)) IN ('nan', '-nan') THEN corr(POP2010, shrink_value_per_day) END AS corr FROM rows
 UNION ALL

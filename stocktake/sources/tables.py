@@ -7,13 +7,16 @@ poisons averages and compares greater than every number.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stocktake.functions.dates import DATE_COLUMNS
+from stocktake.session import checkpoint_dir
 
 VISIT_TABLE = "visit_lines"
 STORE_SITES = "store_sites"
@@ -106,36 +109,62 @@ def scan_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
     return food.unionByName(unemp).unionByName(dens)
 
 
-def stacked_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alias of :func:`scan_dimensions` named for what it returns."""
-    return scan_dimensions(spark, base_dir)
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet (replacing it) and return the re-read table.
+    """Write ``df`` to the new folder ``path`` as Parquet and return the re-read table.
 
     Re-reading cuts the lineage: later stages start from the written files, so a lost
     executor never forces the upstream stages to run again.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _is_complete(spark: SparkSession, path: str) -> bool:
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing the table at ``path``."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
 
 
+def finished_attempt(spark: SparkSession, path: str, last: str = "") -> str | None:
+    """The folder within ``path`` in which a run has finished writing its ``last`` table, if any."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    attempts = sorted(f.getPath().toString() for f in system.listStatus(folder)) if system.exists(folder) else []
+    return next((found for found in attempts if is_complete(spark, os.path.join(found, last))), None)
+
+
+def new_attempt(path: str) -> str:
+    """A new folder within ``path``, so that no run touches what another one has written."""
+    return os.path.join(path, uuid.uuid4().hex)
+
+
 def load_or_compute(spark: SparkSession, path: str | None, compute) -> DataFrame:
-    """Reuse the stage saved at ``path`` if it was written completely; else compute and save it.
+    """Reuse the stage saved within ``path`` if one was written completely; else compute and save it.
 
     ``compute`` is a zero-argument callable returning a DataFrame. With ``path`` None the
-    stage is simply computed. A partial write (no ``_SUCCESS`` marker) is recomputed.
+    stage is simply computed. Unfinished attempts are left alone.
     """
     if path is None:
         return compute()
-    if _is_complete(spark, path):
-        return spark.read.parquet(path)
-    return write_table(compute(), path)
+    found = finished_attempt(spark, path)
+    return spark.read.parquet(found) if found else write_table(compute(), new_attempt(path))
+
+
+def stage_path(spark: SparkSession, base_dir: str, stage: str, names=(VISIT_TABLE, FOOD_ACCESS, UNEMPLOYMENT,
+                                                                     POP_DENSITY, STORE_SITES)) -> str:
+    """Folder in shared storage for a stage made from the tables as they are now.
+
+    Its name holds a digest of the tables' files (path, size, time of change), so that a stage
+    saved from other or older tables is never found.
+    """
+    jvm, found = spark.sparkContext._jvm, []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    digest = hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:24]
+    return f"{checkpoint_dir(spark)}/{stage}-{digest}"
