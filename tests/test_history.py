@@ -39,8 +39,8 @@ def test_segment_means_weigh_stores_equally(spark, base_dir):
 
 def test_latest_versions_win_in_any_order(spark, odd_dir):
     rows = current.current_lines(spark, odd_dir).collect()
-    lines, distinct = duckdb.sql(
-        f"SELECT count(*), count(DISTINCT line_id) FROM '{odd_dir}/visit_lines.parquet'").fetchone()
+    [(lines, distinct)] = duckdb.sql(
+        f"SELECT count(*), count(DISTINCT line_id) FROM '{odd_dir}/visit_lines.parquet'").fetchall()
     assert len(rows) == distinct and sum(row["n_rows"] for row in rows) == lines
     made = spark.createDataFrame(
         [(1, "2017-01-02 00:00:00", 1.0, 2.0, "a"), (1, "junk", 9.0, 9.0, "z"), (1, "1/2/2017 0:00", float("nan"), 5.0, "b")],
