@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 
@@ -28,28 +29,35 @@ def spaced_chunks(text: str) -> list[str]:
     return [first, *[" " + word for word in rest]]
 
 
-class ChunkCache(dict):
-    """Maps a chunk to ``encode(chunk)``. It is emptied when full; long chunks are not kept."""
+class BoundedCache(dict):
+    """A dictionary that, once full, drops the later half of its entries: frequent words come early."""
 
-    def __init__(self, encode: Callable, entries: int = 700_000, longest: int = 48):
+    entries = 600_000
+
+    def make_room(self) -> None:
+        if len(self) >= self.entries:
+            first = list(islice(self.items(), self.entries // 2))
+            self.clear()
+            self.update(first)
+
+
+class ChunkCache(BoundedCache):
+    """Maps a chunk to ``encode(chunk)``; long chunks are not kept."""
+
+    def __init__(self, encode: Callable, longest: int = 48):
         super().__init__()
-        self.encode, self.entries, self.longest = encode, entries, longest
+        self.encode, self.longest = encode, longest
 
     def __missing__(self, chunk: str):
         value = self.encode(chunk)
         if len(chunk) <= self.longest:
-            if len(self) >= self.entries:
-                self.clear()
+            self.make_room()
             self[chunk] = value
         return value
 
 
-class BatchCache(dict):
-    """Maps words to encodings, which ``encode`` finds for many words at once.
-
-    Encodings add up: that of a word with a full stop or comma after a letter is made from the parts',
-    since patterns of tokenizers separate letters from signs. The cache is emptied when full.
-    """
+class BatchCache(BoundedCache):
+    """Maps words to encodings, which ``encode`` finds for many words at once."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable], entries: int = 600_000):
         super().__init__()
@@ -57,13 +65,9 @@ class BatchCache(dict):
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all ``words`` are in the cache."""
-        if len(self) > self.entries:
-            self.clear()
-        new = words.difference(self)
-        ended = [word for word in new if word[-1:] in (".", ",") and word[-2:-1].isalpha()]
-        plain = list(new.difference(ended).union([word[:-1] for word in ended], ".,").difference(self))
-        self.update(zip(plain, self.encode(plain)))
-        self.update([(word, self[word[:-1]] + self[word[-1]]) for word in ended])
+        self.make_room()
+        new = list(words.difference(self))
+        self.update(zip(new, self.encode(new)))
 
 
 @lru_cache(maxsize=1)

@@ -126,7 +126,8 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(path)
         self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.known = BatchCache(lambda chunks: [np.array(x.ids, dtype="<u4").tobytes() for x in
-                                                tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+                                                tokenizer.encode_batch_fast(chunks, add_special_tokens=False)],
+                                entries=1_200_000)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as bytes. A text that spells an added token is encoded as a whole."""
