@@ -13,16 +13,17 @@ from itertools import islice
 
 import pyarrow as pa
 
-_BEFORE_WORD = re.compile(r"(?<=\S) (?=\S)")
+_BEFORE_WORD = re.compile(r" (?=\S)")
+_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 
 
 def spaced_chunks(text: str) -> list[str]:
     """Cut a text before each space that precedes a word; the chunks join to the text.
 
     Byte-level BPE patterns attach one space to the word after it, so no token spans a cut.
-    Runs of spaces stay together, since they are tokens of their own.
+    A space before other white space may share a token with it, so there is no cut there.
     """
-    if "  " in text or text[-1:] == " ":
+    if _BEFORE_SPACE.search(text):
         first, *rest = _BEFORE_WORD.split(text)
     else:
         first, *rest = text.split(" ")
@@ -57,17 +58,22 @@ class ChunkCache(BoundedCache):
 
 
 class BatchCache(BoundedCache):
-    """Maps words to encodings, which ``encode`` finds for many words at once."""
+    """Maps words to encodings; ``encode`` gives (word, encoding) pairs for many words at once, in any order."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], entries: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[tuple]], entries: int = 600_000):
         super().__init__()
         self.encode, self.entries = encode, entries
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all ``words`` are in the cache."""
         self.make_room()
-        new = list(words.difference(self))
-        self.update(zip(new, self.encode(new)))
+        self.update(self.encode(list(words.difference(self))))
+
+
+def joined(words: list[str], separator: str = "", size: int = 128) -> tuple[list[list[str]], list[str]]:
+    """Groups of ``size`` words, and one text for each: a tokenizer takes few texts faster than many words."""
+    groups = [words[at:at + size] for at in range(0, len(words), size)]
+    return groups, [separator.join(group) for group in groups]
 
 
 @lru_cache(maxsize=1)

@@ -89,8 +89,8 @@ class Fertility:
 
         pieces = SentencePieceProcessor(model_file=path)
         self.is_byte = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
-        self.known = BatchCache(lambda words: [np.array(ids, dtype="<u2").tobytes()
-                                               for ids in pieces.encode(words, num_threads=1)])
+        self.known = BatchCache(lambda words: ((word, np.array(ids, dtype="<u2").tobytes())
+                                               for word, ids in zip(words, pieces.encode(words, num_threads=1))))
 
     def measure(self, texts: list[str]) -> list[tuple[int, float, float]]:
         """Number, share of byte tokens and entropy in bits of each text's tokens."""

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm.chunks import BatchCache, held
+from stocktake.llm.chunks import BatchCache, held, joined
 from stocktake.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -53,11 +53,29 @@ class TokenCounter:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.known = BatchCache(lambda words: map(len, tokenizer.encode_batch_fast(words, add_special_tokens=False)),
-                                entries=1_000_000)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.known = BatchCache(self.lengths, entries=1_000_000)
+
+    def lengths(self, words: list[str]) -> Iterator[tuple[str, int]]:
+        """Each word with its number of tokens.
+
+        Words of letters are encoded in groups, and their lengths read off the tokens that end a word.
+        A few letters fall apart into a letter and a mark, which gives a group more ends than words;
+        its words are encoded one by one, as are all words with other characters.
+        """
+        groups, texts = joined([word for word in words if word.isalpha()], " ")
+        single = [word for word in words if not word.isalpha()]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ends = np.flatnonzero(self.ends_word[np.array(found.ids, dtype=np.int64)])
+            if len(ends) == len(group):
+                yield from zip(group, np.diff(ends, prepend=-1).tolist())
+            else:
+                single += group
+        yield from zip(single, map(len, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)))
 
     def counts(self, texts: list[str]) -> np.ndarray:
         """Number of tokens of each text, without added special tokens."""

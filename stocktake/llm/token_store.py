@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm.chunks import BatchCache, held, small_batches, spaced_chunks
+from stocktake.llm.chunks import BatchCache, held, joined, small_batches, spaced_chunks
 from stocktake.session import cut_lineage, shared_folder
 from stocktake.sources.tables import read_table
 
@@ -123,11 +123,27 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self.known = BatchCache(lambda chunks: [np.array(x.ids, dtype="<u4").tobytes() for x in
-                                                tokenizer.encode_batch_fast(chunks, add_special_tokens=False)],
-                                entries=1_200_000)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.starts_chunk = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.starts_chunk[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+        self.known = BatchCache(self.chunk_ids, entries=1_200_000)
+
+    def chunk_ids(self, chunks: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each chunk with its ids.
+
+        Chunks whose only space is their first character are encoded in groups: a token with a leading
+        space, which the vocabulary writes as U+0120, then starts the next chunk.
+        """
+        groups, texts = joined([chunk for chunk in chunks if chunk.rfind(" ") == 0])
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, dtype="<u4")
+            starts = (4 * np.flatnonzero(self.starts_chunk[ids])).tolist()
+            data = ids.tobytes()
+            yield from ((chunk, data[at:to]) for chunk, at, to in zip(group, starts, [*starts[1:], len(data)], strict=True))
+        single = [chunk for chunk in chunks if chunk.rfind(" ") != 0]
+        for chunk, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+            yield chunk, np.array(found.ids, dtype="<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as bytes. A text that spells an added token is encoded as a whole."""
