@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,10 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 #: Bytes of text that are encoded at once.
 BATCH_BYTES = 1 << 20
 
+#: Letters share no token with punctuation after them, so "word" and "word," need one encoding. An apostrophe
+#: may belong to the letters that follow, as in 's, and a bar to a special token.
+MARK_AFTER_LETTER = re.compile(r"([A-Za-z])([!-&(-/:-@\[-`{}~])")
+
 
 def balanced_parts(texts: list[str], size: int = BATCH_BYTES) -> Iterator[tuple[list[int], list[str]]]:
     """Batches of about ``size`` characters, each with the row that every part belongs to.
@@ -52,10 +57,14 @@ class TokenCounter:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # The same merges without normalisation, which lower-case words of a-z do not need.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known = BatchCache(self.lengths, entries=1_000_000)
@@ -67,21 +76,26 @@ class TokenCounter:
         A few letters fall apart into a letter and a mark, which gives a group more ends than words;
         its words are encoded one by one, as are all words with other characters.
         """
-        groups, texts = joined([word for word in words if word.isalpha()], " ")
+        simple = [word for word in words if word.isascii() and word.isalpha()]
+        letters = [word for word in words if not word.isascii() and word.isalpha()]
         single = [word for word in words if not word.isalpha()]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ends = np.flatnonzero(self.ends_word[np.array(found.ids, dtype=np.int64)])
-            if len(ends) == len(group):
-                yield from zip(group, np.diff(ends, prepend=-1).tolist())
-            else:
-                single += group
+        for encoder, own in ((self.plain, simple), (self.tokenizer, letters)):
+            groups, texts = joined(own, " ")
+            # The vocabulary has no upper case; the full tokenizer lowers other letters by its own rules.
+            texts = list(map(str.lower, texts)) if encoder is self.plain else texts
+            for group, found in zip(groups, encoder.encode_batch_fast(texts, add_special_tokens=False)):
+                ends = np.flatnonzero(self.ends_word[np.array(found.ids, dtype=np.int64)])
+                if len(ends) == len(group):
+                    yield from zip(group, np.diff(ends, prepend=-1).tolist())
+                else:
+                    single += group
         yield from zip(single, map(len, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)))
 
     def counts(self, texts: list[str]) -> np.ndarray:
         """Number of tokens of each text, without added special tokens."""
         totals = np.zeros(len(texts), dtype=np.int64)
         for rows, parts in balanced_parts(texts):
-            words = [part.split(" ") for part in parts]
+            words = [MARK_AFTER_LETTER.sub(r"\1 \2", part.replace("\n", " ")).split(" ") for part in parts]
             self.known.learn(set().union(*words))
             for row, own in zip(rows, words):
                 totals[row] += sum(map(self.known.__getitem__, own))

@@ -13,7 +13,7 @@ from stocktake.llm import bpe, token_counts, token_store
 from stocktake.session import shared_folder
 
 PARTS = ["a", "the", " ", "  ", "\n", "\t", " ", "é", "1", "'s", "!", "\r\n", "ing", "́", "😀", "　", "²",
-         "Thea", "<|endoftext|>", "\n \n", "\u0130", "\ufb1d", "\u0958 \x1c", "\x85"]
+         "Thea", ",", "b.", "<|", "|>", "<|endoftext|>", "\n \n", "\u0130", "\ufb1d", "\u0958 \x1c", "\x85"]
 
 
 @pytest.fixture(scope="module")
