@@ -21,7 +21,7 @@ BATCH_BYTES = 1 << 20
 
 #: Letters share no token with punctuation after them, so "word" and "word," need one encoding. An apostrophe
 #: may belong to the letters that follow, as in 's, and a bar to a special token.
-MARK_AFTER_LETTER = re.compile(r"([A-Za-z])([!-&(-/:-@\[-`{}~])")
+MARK_AFTER_LETTER = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{}~])")
 
 
 def balanced_parts(texts: list[str], size: int = BATCH_BYTES) -> Iterator[tuple[list[int], list[str]]]:
@@ -57,14 +57,14 @@ class TokenCounter:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import WhitespaceSplit
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # The same merges without normalisation, which lower-case words of a-z do not need.
+        # The same merges without normalisation, which lower-case words of Latin-1 letters do not need.
         self.plain = Tokenizer(self.tokenizer.model)
-        self.plain.pre_tokenizer = WhitespaceSplit()
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known = BatchCache(self.lengths, entries=1_000_000)
@@ -76,8 +76,9 @@ class TokenCounter:
         A few letters fall apart into a letter and a mark, which gives a group more ends than words;
         its words are encoded one by one, as are all words with other characters.
         """
-        simple = [word for word in words if word.isascii() and word.isalpha()]
-        letters = [word for word in words if not word.isascii() and word.isalpha()]
+        simple, letters = [], []
+        for word in filter(str.isalpha, words):
+            (simple if word.isascii() or max(word) <= "\xff" else letters).append(word)
         single = [word for word in words if not word.isalpha()]
         for encoder, own in ((self.plain, simple), (self.tokenizer, letters)):
             groups, texts = joined(own, " ")
