@@ -284,17 +284,18 @@ def _partial_gram(columns):
 def gram_matrix(df: DataFrame, columns) -> np.ndarray:
     """Sum over all rows of x x^T for the listed columns (nulls count as 0).
 
-    Every task reduces its rows to one d x d matrix inside Python workers; only one matrix
-    per task reaches the driver, where they are added.
+    Every task reduces its rows to one d x d matrix inside Python workers. Executors add the
+    matrices, so one matrix reaches the driver however many tasks there are.
     """
     cols = list(columns)
     data = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
-    parts = data.mapInPandas(_partial_gram(cols), "gram array<double>").collect()
+    parts = data.mapInPandas(_partial_gram(cols), "gram array<double>")
+    cells = parts.select(F.posexplode("gram").alias("cell", "value")).groupBy("cell").agg(F.sum("value").alias("value"))
     d = len(cols)
-    total = np.zeros((d, d))
-    for r in parts:
-        total += np.array(r["gram"]).reshape(d, d)
-    return total
+    total = np.zeros(d * d)
+    for cell, value in cells.collect():
+        total[cell] = value
+    return total.reshape(d, d)
 
 
 def column_distances(spark: SparkSession, df: DataFrame, columns) -> DataFrame:
