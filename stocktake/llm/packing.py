@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -23,46 +25,96 @@ DOUBLE_COST_AT = 16384
 GROUP_PIECES = 50_000
 
 
-def sequence_cost(capacity: int) -> float:
+def sequence_cost(capacity: int | np.ndarray) -> float | np.ndarray:
     return capacity * (1 + capacity / DOUBLE_COST_AT)
 
 
-def pack(lengths: np.ndarray, capacities: tuple[int, ...] = CAPACITIES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bin, offset and final capacity of each piece; no piece may exceed the largest capacity.
+def size_chooser(ordered: list[int], sizes: list[int]) -> Callable[[int], int]:
+    """Returns a function that gives the size of a bin to open for piece k of ``ordered`` (descending).
 
-    Pieces come in descending length. Each goes to the open bin that it leaves fullest. If none has
-    room, a bin opens whose size costs least per token, counting the shorter pieces still to come as
-    its filling. At the end each bin shrinks to the least permitted size that holds its contents.
+    For each size it looks up what the shorter pieces still to come would fill it with, the longest that
+    fit first, and takes the size that costs least per filled token. These pieces are promised to the bin
+    and don't count for later ones.
     """
-    sizes = sorted(capacities)
-    order = np.argsort(-lengths, kind="stable")
-    to_come = int(lengths.sum())
-    bins, offsets = np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
-    used: list[int] = []
-    limits: list[int] = []
-    by_room: list[list[int]] = [[] for _ in range(sizes[-1] + 1)]
+    ends = {length: k + 1 for k, length in enumerate(ordered)}
+    free = Counter(ordered)
+    present = sum(1 << length for length in free)  # bit n is set if pieces of length n are free
+
+    def choose(k: int) -> int:
+        nonlocal present
+        length, best = ordered[k], None
+        free[length] = max(0, min(free[length], ends[length] - k) - 1)
+        if not free[length]:
+            present &= ~(1 << length)
+        for size in sizes[bisect_left(sizes, length):]:
+            room, taken = size - length, []
+            fitting = present & ((2 << min(room, length)) - 1)
+            while fitting:
+                longest = fitting.bit_length() - 1
+                number = min(free[longest], room // longest)
+                taken.append((longest, number))
+                room -= number * longest
+                fitting &= (1 << min(longest, room + 1)) - 1
+            price = sequence_cost(size) / (size - room)
+            if best is None or price < best[0]:
+                best = price, size, taken
+        for filling, number in best[2]:
+            free[filling] -= number
+            if not free[filling]:
+                present ^= 1 << filling
+        return best[1]
+
+    return choose
+
+
+def best_fit(ordered: list[int], largest: int, choose: Callable[[int], int]) -> tuple[list[int], list[int], list[int]]:
+    """Bin and offset of each piece of ``ordered`` (descending), and the filling of each bin.
+
+    Each piece goes to the open bin that it leaves fullest. If none has room, a bin of size ``choose(k)`` opens.
+    """
+    bins, offsets, used = [], [], []
+    by_room: list[list[int]] = [[] for _ in range(largest + 1)]
     rooms = 0  # bit r is set if some bin has r tokens of room
-    for piece in order:
-        length = int(lengths[piece])
-        to_come -= length
+    for k, length in enumerate(ordered):
         if fitting := rooms >> length:
             room = length + (fitting & -fitting).bit_length() - 1
             chosen = by_room[room].pop()
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
-            room = min(sizes[bisect_left(sizes, length):],
-                       key=lambda size: sequence_cost(size) / (length + min(size - length, to_come)))
-            chosen = len(used)
+            room, chosen = choose(k), len(used)
             used.append(0)
-            limits.append(room)
-        bins[piece], offsets[piece] = chosen, used[chosen]
+        bins.append(chosen)
+        offsets.append(used[chosen])
         used[chosen] += length
         if room > length:
             by_room[room - length].append(chosen)
             rooms |= 1 << (room - length)
-    final = np.array([sizes[bisect_left(sizes, n)] for n in used], dtype=np.int64)
-    return bins, offsets, final[bins] if len(used) else bins
+    return bins, offsets, used
+
+
+def pack(lengths: np.ndarray, capacities: tuple[int, ...] = CAPACITIES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bin, offset and final capacity of each piece; no piece may exceed the largest capacity.
+
+    Pieces are packed by best fit in descending length, once with the size of each new bin chosen by its
+    expected filling (:func:`size_chooser`) and once for each permitted size as the least that opens. Bins
+    then shrink to the least permitted size that holds their contents, and the cheapest packing is taken.
+    """
+    sizes = np.array(sorted(capacities), dtype=np.int64)
+    order = np.argsort(-lengths, kind="stable")
+    ordered, choices = lengths[order].tolist(), sizes.tolist()
+    openers = [size_chooser(ordered, choices)]
+    openers += [lambda k, least=least: max(least, choices[bisect_left(choices, ordered[k])]) for least in choices]
+    best = None
+    for opener in openers:
+        placed, starts, used = best_fit(ordered, choices[-1], opener)
+        final = sizes[np.searchsorted(sizes, np.array(used, dtype=np.int64))]
+        cost = sequence_cost(final).sum()
+        if best is None or cost < best[0]:
+            best = cost, placed, starts, final
+    bins, offsets = np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
+    bins[order], offsets[order] = best[1], best[2]
+    return bins, offsets, best[3][bins] if len(lengths) else bins
 
 
 def pack_documents(counted: DataFrame, capacities: tuple[int, ...] = CAPACITIES,

@@ -35,6 +35,15 @@ def test_every_token_has_one_place(spark):
 
 def test_sizes_are_chosen_together():
     bins, offsets, capacity = packing.pack(np.array([500, 500, 500, 20, 12]), (512, 1024))
-    assert set(capacity) == {512, 1024} or set(capacity) == {512}
+    assert sorted(dict(zip(bins, capacity)).values()) == [512, 1024]
     assert (offsets + np.array([500, 500, 500, 20, 12]) <= capacity).all()
     assert packing.pack(np.array([], dtype=np.int64))[0].size == 0
+
+
+def test_texts_that_fill_a_small_sequence_badly_share_a_larger_one():
+    for lengths, most_padding in ((np.full(3000, 300), 0.125), (np.repeat([300, 512], 1500), 0.05)):
+        bins, offsets, capacity = packing.pack(lengths)
+        assert (offsets + lengths <= capacity).all()
+        _, first = np.unique(bins, return_index=True)
+        assert lengths.sum() >= (1 - most_padding) * capacity[first].sum()
+        assert (capacity[lengths == 512] == 512).all() and (capacity[lengths == 300] > 512).all()
