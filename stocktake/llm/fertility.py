@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.llm.chunks import BatchCache, held, small_batches
+from stocktake.llm.rows import drop_rows, text_key
 from stocktake.llm.words import IS_SPACE, window_hashes, word_hashes
 from stocktake.sources.tables import read_table
 
@@ -121,9 +122,10 @@ def text_rules(data: bytes) -> tuple[int, int, int, int, int, int, str]:
             repeated_words(words), int(counts[_IS_LETTER].sum()), script)
 
 
-def measure_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
-    """The figures of :data:`RESULT` for every row; a null text counts as empty."""
+def measure_texts(docs: DataFrame, vocabulary_path: str, key: Column | None = None) -> DataFrame:
+    """The figures of :data:`RESULT` for every row, and ``key``, a string, if given; a null text counts as empty."""
     names = [field.split()[0] for field in RESULT.split(", ")]
+    carried, keys = ([], []) if key is None else (["key"], [key.alias("key")])
 
     def measure(batches):
         fertility = held(Fertility, vocabulary_path)
@@ -132,9 +134,11 @@ def measure_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
             columns = zip(*(text_rules(text.encode()) + own for text, own in zip(texts, fertility.measure(texts))))
             columns = list(columns) or [[] for _ in names[1:]]
             types = [pa.int64()] * 6 + [pa.string(), pa.int64()] + [pa.float64()] * 2
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns, types)], names)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns, types),
+                                              *(batch[name] for name in carried)], names + carried)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, RESULT)
+    return docs.select(F.col("doc_id").cast("long"), "text", *keys).mapInArrow(
+        measure, ", ".join([RESULT, *(f"{name} string" for name in carried)]))
 
 
 def with_verdicts(measured: DataFrame, bands: dict[str, Band] = BANDS) -> DataFrame:
@@ -151,10 +155,10 @@ def with_verdicts(measured: DataFrame, bands: dict[str, Band] = BANDS) -> DataFr
 
 
 def drop_rejected(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
-    """The rows of ``docs`` that pass the rules; rows that share a doc_id go if one of them is rejected."""
+    """The rows of ``docs`` that pass the rules."""
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    rejected = with_verdicts(measure_texts(docs, path)).where("NOT kept").select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(rejected, F.col("doc_id").cast("long").eqNullSafe(rejected["rejected_id"]), "left_anti")
+    rejected = with_verdicts(measure_texts(docs, path, text_key())).where("NOT kept").select("doc_id", "key")
+    return drop_rows(docs, rejected, text_key())
 
 
 def document_quality(spark: SparkSession, base_dir: str, vocabulary_path: str | None = None) -> DataFrame:

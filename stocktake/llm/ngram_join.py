@@ -18,10 +18,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.llm.components import connected_components
+from stocktake.llm.rows import drop_rows, text_key
 from stocktake.llm.words import mix, shingle_set
 from stocktake.session import cut_lineage
 from stocktake.sources.tables import read_table
@@ -43,17 +44,20 @@ def _gram_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [shingle_set((text or b"").lower(), WORDS) for text in batch["text"].to_pylist()]
 
 
-def set_signatures(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, n_shingles, and entry, the signature of its n-gram set (null if empty)."""
+def set_signatures(docs: DataFrame, key: Column | None = None) -> DataFrame:
+    """Per row: doc_id, n_shingles, entry, the signature of its n-gram set (null if empty), and ``key`` if given."""
+    carried, keys = ([], []) if key is None else (["key"], [key.alias("key")])
+
     def sign(batches):
         for batch in batches:
             sets = _gram_sets(batch)
             entries = [signature(grams) if len(grams) else None for grams in sets]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(map(len, sets), pa.int64()),
-                                              pa.array(entries, pa.int64())], ["doc_id", "n_shingles", "entry"])
+                                              pa.array(entries, pa.int64()), *(batch[name] for name in carried)],
+                                             ["doc_id", "n_shingles", "entry", *carried])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        sign, "doc_id long, n_shingles long, entry long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), *keys).mapInArrow(
+        sign, ", ".join(["doc_id long, n_shingles long, entry long", *(f"{name} string" for name in carried)]))
 
 
 def shared_grams(docs: DataFrame, buckets: int) -> DataFrame:
@@ -205,15 +209,16 @@ def linked_roots(sets: list[np.ndarray], sizes: np.ndarray, queries: np.ndarray,
     return root
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, key: Column | None = None) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles and component_id, the least doc_id that it is linked with.
 
     Words are runs without white space, A-Z in lower case; a text of fewer words than an n-gram is one
     n-gram. Null and empty texts are linked with nothing. Rows that repeat a doc_id are each returned;
     a row without doc_id takes the component of its group, or null if no row of the group has an id.
+    ``key``, a string column of ``docs``, comes along if given.
     """
     spark = docs.sparkSession
-    signed = cut_lineage(set_signatures(docs))
+    signed = cut_lineage(set_signatures(docs, key))
     entries = signed.where("entry IS NOT NULL").groupBy("entry").agg(
         F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("size"))
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -250,13 +255,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked = merged.join(named, "root").select("entry", "component")
     labels = entries.join(linked, "entry", "left").select("entry", F.coalesce("component", "least_id").alias("component"))
     return signed.join(labels, "entry", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), *signed.columns[3:])
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The row with the least doc_id of each component; rows that share a doc_id go together."""
-    dropped = near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id").cast("long") == dropped["dropped_id"], "left_anti")
+    """The row with the least doc_id of each component; rows without doc_id stay."""
+    dropped = near_duplicates(docs, text_key()).where("doc_id != component_id").select("doc_id", "key")
+    return drop_rows(docs, dropped, text_key())
 
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,3 +26,13 @@ def test_one_row_of_each_group_stays(made, spark):
     assert exact_dedup.drop_copies(docs.limit(0)).count() == 0
     no_ids = spark.createDataFrame([(None, "x"), (None, "z"), (3, "x")], "doc_id long, text string")
     assert exact_dedup.copies(no_ids).where("kept").count() == 2
+
+
+def test_only_the_copy_goes_where_ids_are_missing_or_repeated(spark):
+    rows = [(None, "x"), (None, "z"), (3, "x"), (1, "X"), (1, "y"), (1, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact_dedup.drop_copies(docs)
+    assert {tuple(row) for row in kept.collect()} == {(None, "z"), (3, "x"), (1, "y"), (1, None)}
+    found = exact_dedup.decisions(docs)
+    assert found.count() == len(rows) and found.select("text_sha256").distinct().count() == 4
+    assert {tuple(row)[1:4] for row in found.where("doc_id IS NULL").collect()} == {(3, 3, False), (None, 1, True)}

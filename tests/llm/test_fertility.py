@@ -2,6 +2,8 @@ import os
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from stocktake.llm import fertility
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -43,3 +45,6 @@ def test_odd_spelling_is_rejected_and_prose_kept(made, vocabularies):
     path = os.path.join(vocabularies, fertility.VOCABULARY_FILE)
     rows = fertility.with_verdicts(fertility.measure_texts(made([prose, russian, noise]), path)).collect()
     assert [row["kept"] for row in sorted(rows)] == [True, True, False]
+    for doc_id in (None, 7):
+        docs = made([prose, russian, noise]).withColumn("doc_id", F.lit(doc_id).cast("long"))
+        assert {row["text"] for row in fertility.drop_rejected(docs, path).collect()} == {prose, russian}

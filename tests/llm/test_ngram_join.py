@@ -65,6 +65,12 @@ def test_one_row_of_each_component_stays(made):
     assert ngram_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_other_texts_with_the_id_of_a_near_duplicate_stay(spark):
+    docs = spark.createDataFrame([(3, "a b c"), (5, "A B C"), (5, "x y"), (None, "z")], "doc_id long, text string")
+    kept = ngram_join.drop_near_duplicates(docs)
+    assert {tuple(row) for row in kept.collect()} == {(3, "a b c"), (5, "x y"), (None, "z")}
+
+
 def test_prefix_tree_finds_all_links():
     draw = np.random.default_rng(7)
     sets = [np.unique(draw.choice(60, size=draw.integers(1, 40))) for _ in range(150)]
