@@ -11,7 +11,9 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -58,16 +60,23 @@ class ChunkCache(BoundedCache):
 
 
 class BatchCache(BoundedCache):
-    """Maps words to encodings; ``encode`` gives (word, encoding) pairs for many words at once, in any order."""
+    """Maps words to encodings; ``encode`` gives (word, encoding) pairs for many words at once, in any order.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[tuple]], entries: int = 600_000):
+    Words of more than ``longest`` characters are forgotten when the next ones are learnt.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[tuple]], entries: int = 600_000, longest: int = 48):
         super().__init__()
-        self.encode, self.entries = encode, entries
+        self.encode, self.entries, self.longest, self.passing = encode, entries, longest, []
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all ``words`` are in the cache."""
+        for word in self.passing:
+            del self[word]
         self.make_room()
-        self.update(self.encode(list(words.difference(self))))
+        new = list(words.difference(self))
+        self.passing = [word for word in new if len(word) > self.longest]
+        self.update(self.encode(new))
 
 
 def joined(words: list[str], separator: str = "", size: int = 128) -> tuple[list[list[str]], list[str]]:
@@ -82,8 +91,13 @@ def held(make: Callable, path: str):
     return make(path)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """The batches in slices of few rows, which bounds the memory that lists of words take."""
+def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The batches in slices with about ``size`` bytes of ``column``, or a single longer row, which bounds memory."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
