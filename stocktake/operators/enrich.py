@@ -17,8 +17,9 @@ from stocktake.operators.cleaning import ONE_HOT_COLUMNS, drop_incomplete
 # Measures attached from each zip lookup.
 FOOD_MEASURES = ("POP2010", "LAPOP1_10", "FD_ratio")
 UNEMPLOYMENT_MEASURES = ("unemp_rate",)
-DENSITY_MEASURES = ("dens_sq_mile",)
-PUBLIC_MEASURES = FOOD_MEASURES + UNEMPLOYMENT_MEASURES + DENSITY_MEASURES
+DENSITY_MEASURES = ("dens_sq_mile", "land_sq_mile")
+# Those that say something about a neighbourhood; the land area of a zip code does not.
+PUBLIC_MEASURES = FOOD_MEASURES + UNEMPLOYMENT_MEASURES + ("dens_sq_mile",)
 CRIME_MEASURES = ("violent_per_1k", "property_per_1k")
 
 

@@ -66,30 +66,33 @@ def positional_lag(df: DataFrame, keys, row_id: str, date_col: str = "visit_date
     Rows of a key are ordered newest first (ties by ``row_id``); row k takes the mean of the
     date found p rows later, and only the first D - p rows are filled, D being the key's
     number of distinct dates. With several rows per date a row can receive its own visit's
-    mean. Prefer ``visit_lag``; this variant sorts each key's rows in one task.
+    mean, so prefer ``visit_lag``.
+
+    A row's position is the number of rows of newer visits plus its rank within its visit, so
+    that no task sorts all rows of a key. Only the first D positions matter, and they are
+    looked up in a table that has as many rows as there are visits.
     """
     keys = list(keys)
-    means = visit_means(df, keys, date_col, variables)
-    n_dates = means.groupBy(*keys).agg(F.count(F.lit(1)).alias("__d"))
-    w = Window.partitionBy(*keys).orderBy(F.col(date_col).desc(), F.col(row_id))
-    base = _null_safe_join(df, n_dates, keys).withColumn("__rn", F.row_number().over(w))
-    out = base
-    names = []
-    for p in range(1, periods + 1):
-        shifted = f"__date_p{p}"
-        out = out.withColumn(shifted, F.when(F.col("__rn") <= F.col("__d") - p,
-                                             F.lead(date_col, p).over(w)))
-        right = means.select(*keys, F.col(date_col).alias(shifted),
-                             *[F.col(v).alias(lag_name(v, p, suffix)) for v in variables])
-        out = _null_safe_join(out, right, keys + [shifted]).drop(shifted)
-        names += [lag_name(v, p, suffix) for v in variables]
-    out = out.drop("__rn", "__d")
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(date_col).desc())
+    visits = (df.groupBy(*keys, date_col).agg(F.count(F.lit(1)).alias("__rows"), *[F.avg(v).alias(v) for v in variables])
+              .withColumn("__d", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+              .withColumn("__newer", F.coalesce(F.sum("__rows").over(
+                  newest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .withColumn("__filled", F.col("__newer") < F.col("__d") - periods))
+    held = visits.where(F.col("__newer") < F.col("__d")).select(*keys, *variables, F.explode(F.sequence(
+        F.col("__newer") + 1, F.least(F.col("__newer") + F.col("__rows"), "__d"))).alias("__position"))
+    by_position = Window.partitionBy(*keys).orderBy("__position")
+    lag_cols = {lag_name(v, p, suffix): F.lead(v, p).over(by_position)
+                for p in range(1, periods + 1) for v in variables}
+    lagged = held.select(*keys, "__position", *[c.alias(n) for n, c in lag_cols.items()])
+
+    rows = _null_safe_join(df, visits.select(*keys, date_col, "__newer", "__filled"), keys + [date_col])
     if remove_incomplete:
-        cond = F.lit(True)
-        for n in names:
-            cond = cond & F.col(n).isNotNull()
-        out = out.where(cond)
-    return out
+        rows = rows.where("__filled")
+    rank = F.row_number().over(Window.partitionBy(*keys, date_col).orderBy(row_id))
+    rows = rows.withColumn("__position", F.col("__newer") + rank).drop("__newer", "__filled")
+    out = _null_safe_join(rows, lagged, keys + ["__position"]).drop("__position")
+    return out.dropna(subset=list(lag_cols)) if remove_incomplete else out
 
 
 def latest_rows(df: DataFrame, key: str = "address1", date_col: str = "visit_date") -> DataFrame:

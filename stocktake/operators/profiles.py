@@ -61,6 +61,23 @@ def store_profile(df: DataFrame, means=STORE_MEANS, cadence_divisor: str = "visi
             .select(store_col, *means, "avg_UPC_per_visit", "days_between_visits", "last_visit"))
 
 
+def store_profile_as_of(df: DataFrame, means=STORE_MEANS, store_col: str = STORE_KEY, date_col: str = DATE_KEY) -> DataFrame:
+    """The store profile as it was before each visit: one row per store and visit.
+
+    ``n_visits`` counts the earlier visits; the other columns are those of :func:`store_profile` over the rows of
+    these visits, null where there are none. The running sums go over one small row per visit, and no later row can
+    change an earlier one.
+    """
+    earlier = Window.partitionBy(store_col).orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1)
+    first, last, visits = F.min(date_col).over(earlier), F.max(date_col).over(earlier), F.count(F.lit(1)).over(earlier)
+    span_days = F.floor(seconds_between(first, last) / F.lit(SECONDS_PER_DAY)).cast("double")
+    return visit_stats(df, means, store_col=store_col, date_col=date_col).select(
+        store_col, date_col, visits.alias("n_visits"),
+        *[F.try_divide(F.sum(f"__sum_{m}").over(earlier), F.sum(f"__n_{m}").over(earlier)).alias(m) for m in means],
+        F.avg("__items").over(earlier).alias("avg_UPC_per_visit"),
+        F.try_divide(span_days, visits).alias("days_between_visits"), last.alias("last_visit"))
+
+
 def join_store_attributes(stores: DataFrame, sites: DataFrame,
                           store_col: str = STORE_KEY) -> DataFrame:
     """Left-join store attributes; latitude and longitude are dropped if present.

@@ -14,6 +14,7 @@ from stocktake.functions.roles import MEASURE, columns_with_role
 from stocktake.operators import features
 from stocktake.operators.linear import SegmentLinearModel, fit_segment_ols
 from stocktake.plans import stages
+from stocktake.session import cut_lineage
 
 VISIT_TARGET = "qty_shrink_per_day"
 VISIT_LAG1 = "qty_shrink_per_day_lag1_by_cat"
@@ -125,14 +126,63 @@ def forest_top_features(rows: DataFrame, split_date: str = stages.SPLIT_DATE,
     """Six most important features of each segment's forest."""
     from stocktake.operators.models import top_importances
     _, model = fit_segment_forests(rows, split_date, num_trees, seed)
-    return top_importances(rows.sparkSession, model, top).withColumn(
-        "feature", F.regexp_replace("feature", f"^{SCALED}", ""))
+    return top_importances(rows.sparkSession, model, top, prefix=SCALED)
+
+
+FOLD_ORDER = ("visit_date", "line_id", "last_edit_date")
 
 
 def model_comparison(spark: SparkSession, base_dir: str, folds: int = 10) -> DataFrame:
     """Ten contiguous folds (by visit date, line, edit date): scores of 'mean' and 'ols'."""
     from stocktake.operators.models import compare_linear_models, contiguous_folds
     rows = stages.lagged_by_category(spark, base_dir)
-    keep = ["visit_date", "line_id", "last_edit_date", VISIT_TARGET, VISIT_LAG1, VISIT_LAG2]
-    folded = contiguous_folds(rows.select(*keep), ["visit_date", "line_id", "last_edit_date"], folds)
+    folded = contiguous_folds(rows.select(*FOLD_ORDER, VISIT_TARGET, VISIT_LAG1, VISIT_LAG2), FOLD_ORDER, folds)
     return compare_linear_models(spark, folded, [VISIT_LAG1, VISIT_LAG2], VISIT_TARGET, folds)
+
+
+#: The network among the ranked models: one hidden layer, at most 100 epochs.
+RANKED_NETWORK = {"alpha": 0.0001, "activation": "relu", "hidden_layer_sizes": [100], "learning_rate_init": 0.001, "max_iter": 100}
+
+
+def model_ranking(spark: SparkSession, base_dir: str, others: dict | None = None, folds: int = 10) -> DataFrame:
+    """Kinds of models for visit prediction, the most accurate one first, scored on the same contiguous folds.
+
+    'mean' and 'ols' are those of :func:`model_comparison`. Forest, boosted trees and network use all model
+    inputs, scaled with the statistics of their training folds. ``others`` maps further names to Spark ML
+    regressors.
+    """
+    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+    from stocktake.operators.models import compare_linear_models, contiguous_folds, cross_validate, cross_validate_network
+
+    rows = stages.lagged_by_category(spark, base_dir)
+    inputs = visit_model_inputs(rows)
+    measures = columns_with_role(rows.schema, MEASURE, columns=inputs)
+    kept = dict.fromkeys([*FOLD_ORDER, VISIT_TARGET, VISIT_LAG1, VISIT_LAG2, *inputs])
+    folded = cut_lineage(contiguous_folds(rows.select(*kept), FOLD_ORDER, folds))
+    linear = compare_linear_models(spark, folded, [VISIT_LAG1, VISIT_LAG2], VISIT_TARGET, folds)
+    scores = {r["model"]: (r["mean_score"], r["sd_score"]) for r in linear.collect()}
+    regressors = {"forest": RandomForestRegressor(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, seed=SEED),
+                  "boosted": GBTRegressor(maxIter=10, maxDepth=3, seed=SEED), **(others or {})}
+    scaler = features.FeatureScaler(measureCols=measures, scaleEpochs=False, outputPrefix=SCALED)
+    scores |= cross_validate(folded, regressors, [SCALED + c if c in measures else c for c in inputs], VISIT_TARGET, folds,
+                             scaler=scaler)
+    scores["mlp"] = cross_validate_network(folded, RANKED_NETWORK, inputs, measures, VISIT_TARGET, folds, seed=SEED)
+    ranked = sorted(scores.items(), key=lambda item: (-item[1][0], item[0]))
+    return spark.createDataFrame([(name, *map(float, score), rank) for rank, (name, score) in enumerate(ranked, 1)],
+                                 "model string, mean_score double, sd_score double, rank int")
+
+
+#: Network settings that a search compares: two of each kind of value.
+SEARCHED_SETTINGS = [{"alpha": alpha, "hidden_layer_sizes": layers, "learning_rate_init": rate, "activation": activation}
+                     for alpha in (0.0001, 1.0) for layers in ([50, 50], [100]) for rate in (0.01, 0.001)
+                     for activation in ("identity", "relu")]
+
+
+def network_search(rows: DataFrame, grid=None, split_date: str = stages.SPLIT_DATE) -> DataFrame:
+    """The best network setting of each segment for visit prediction, by three contiguous folds of training rows."""
+    from stocktake.operators.tuning import halving_search_by_segment
+
+    train = rows.where(F.col("visit_date") < F.lit(split_date).cast("timestamp_ntz"))
+    scaler, names = fit_input_scaler(train, visit_model_inputs(rows))
+    return halving_search_by_segment(scaler.transform(train), names, VISIT_TARGET, grid or SEARCHED_SETTINGS,
+                                     ["visit_date", "line_id"])

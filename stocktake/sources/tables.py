@@ -128,11 +128,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def finished_attempt(spark: SparkSession, path: str, last: str = "") -> str | None:
-    """The folder within ``path`` in which a run has finished writing its ``last`` table, if any."""
+    """The newest folder within ``path`` in which a run has finished writing its ``last`` table, if any."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    attempts = sorted(f.getPath().toString() for f in system.listStatus(folder)) if system.exists(folder) else []
-    return next((found for found in attempts if is_complete(spark, os.path.join(found, last))), None)
+    attempts = [(f.getModificationTime(), f.getPath().toString()) for f in system.listStatus(folder)] \
+        if system.exists(folder) else []
+    return next((found for _, found in sorted(attempts, reverse=True) if is_complete(spark, os.path.join(found, last))), None)
 
 
 def new_attempt(path: str) -> str:
@@ -152,14 +153,18 @@ def load_or_compute(spark: SparkSession, path: str | None, compute) -> DataFrame
     return spark.read.parquet(found) if found else write_table(compute(), new_attempt(path))
 
 
+#: Part of every stage's key. Raise it when a change to the code alters what saved stages hold.
+STAGE_VERSION = 2
+
+
 def stage_path(spark: SparkSession, base_dir: str, stage: str, names=(VISIT_TABLE, FOOD_ACCESS, UNEMPLOYMENT,
                                                                      POP_DENSITY, STORE_SITES)) -> str:
     """Folder in shared storage for a stage made from the tables as they are now.
 
-    Its name holds a digest of the tables' files (path, size, time of change), so that a stage
-    saved from other or older tables is never found.
+    Its name holds a digest of the tables' files (path, size, time of change) and of STAGE_VERSION, so
+    that a stage saved from other or older tables, or by older code, is never found.
     """
-    jvm, found = spark.sparkContext._jvm, []
+    jvm, found = spark.sparkContext._jvm, [("version", STAGE_VERSION, 0)]
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
         files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
