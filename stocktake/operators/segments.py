@@ -1,8 +1,8 @@
 """Store segmentation and its diagnostics.
 
-K-means runs on MLlib and is then polished with exact Lloyd steps (each one grouped
-aggregate over the store table), so every store ends nearest its own centroid and every
-centroid is the mean of its members. Diagnostics that need only small matrices (principal
+K-means starts from centres found on a small sample and moves them with exact Lloyd steps, each
+one aggregate over the store table for all numbers of clusters asked for, so every store ends
+nearest its own centroid and every centroid is the mean of its members. Diagnostics that need only small matrices (principal
 components, column distances, lasso) compute sufficient statistics in one aggregate and
 solve the d x d problem on the driver. Silhouettes compare anchor stores with all stores
 inside tasks, a bounded block of anchors at a time, so no pair of stores is ever a row.
@@ -16,8 +16,6 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,95 +50,124 @@ def assign_nearest(df: DataFrame, features, centers, out_col: str = "cluster") -
     return df.withColumn(out_col, label.cast("int"))
 
 
-def _centers_of(df: DataFrame, features, k: int, label: str = "cluster"):
-    rows = df.groupBy(label).agg(*[F.avg(f).alias(f) for f in features],
-                                 F.count(F.lit(1)).alias("__n")).collect()
-    centers = [None] * k
-    for r in rows:
-        centers[r[label]] = [float(r[f]) for f in features]
-    return centers
-
-
 class KMeansSegmentation:
-    """Result of :func:`kmeans_segments`: centers (in label order), labelled rows, cost."""
+    """Result of :func:`kmeans_segments`: centers (in label order), labelled rows, and their sum of squared distances."""
 
-    def __init__(self, features, centers, labelled: DataFrame):
+    def __init__(self, features, centers, labelled: DataFrame, wcss: float):
         self.features = list(features)
         self.centers = centers
         self.labelled = labelled
+        self.wcss = wcss
+
+
+#: Starting centres are chosen among so many rows; every later step uses all rows.
+START_ROWS = 2000
 
-    def wcss(self) -> float:
-        k = len(self.centers)
-        cost = None
-        for i in range(k):
-            d = F.when(F.col("cluster") == i, _sq_dist(self.features, self.centers[i]))
-            cost = d if cost is None else F.coalesce(cost, d)
-        return float(self.labelled.agg(F.sum(cost)).first()[0] or 0.0)
 
+def _own_centers(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of each row's nearest center, and the squared distance to it."""
+    distances = np.stack([((x - c) ** 2).sum(axis=1) for c in centers], axis=1)
+    own = distances.argmin(axis=1)
+    return own, distances[np.arange(len(x)), own]
 
-def kmeans_segments(df: DataFrame, features, k: int = 4, seed: int = 42, max_iter: int = 10000,
-                    tol: float = 1e-5, max_polish: int = 10_000) -> KMeansSegmentation:
-    """K-means with MLlib, polished to a Lloyd fixed point, clusters renumbered by centroid.
 
-    Clusters are numbered by ascending centroid (first feature, ties by the next). The same
-    seed gives the same labels.
+def starting_centers(sample: np.ndarray, k: int, seed: int, tries: int = 5, rounds: int = 50) -> np.ndarray:
+    """The best of some k-means runs over a small sample, each begun by k-means++ (Arthur and Vassilvitskii, 2007)."""
+    draw, best = np.random.default_rng(seed), (np.inf, sample[:0])
+    for _ in range(tries):
+        centers = sample[[draw.integers(len(sample))]]
+        while len(centers) < k:
+            _, apart = _own_centers(sample, centers)
+            if not apart.any():
+                break
+            centers = np.vstack([centers, sample[draw.choice(len(sample), p=apart / apart.sum())]])
+        centers = np.vstack([centers, np.repeat(centers[:1], k - len(centers), axis=0)])  # they move to far rows later
+        for _ in range(rounds):
+            own, apart = _own_centers(sample, centers)
+            moved = np.array([sample[own == c].mean(axis=0) if (own == c).any() else centers[c] for c in range(len(centers))])
+            if np.array_equal(moved, centers):
+                break
+            centers = moved
+        best = min(best, (apart.sum(), centers), key=lambda found: found[0])
+    return best[1]
+
+
+def _moved_centers(data: DataFrame, features, centers: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, float]]:
+    """One round for every k at once: the means of the rows nearest to each center, and the rows' squared distances.
+
+    A center without rows moves to the row that lies farthest from its own center.
+    """
+    def add(batches):
+        for pdf in batches:
+            x, parts = pdf[features].to_numpy(dtype=float), []
+            for k, places in centers.items():
+                own, apart = _own_centers(x, places)
+                for c in np.unique(own):
+                    rows = own == c
+                    far = np.flatnonzero(rows)[apart[rows].argmax()]
+                    parts.append((k, int(c), int(rows.sum()), float(apart[rows].sum()), float(apart[far]), x[far].tolist(),
+                                  *x[rows].sum(axis=0).tolist()))
+            yield pd.DataFrame(parts, columns=["k", "c", "n", "cost", "apart", "far", *sums])
+
+    sums = [f"s{i}" for i in range(len(features))]
+    found = data.mapInPandas(add, "k int, c int, n long, cost double, apart double, far array<double>, "
+                             + ", ".join(f"{x} double" for x in sums)).groupBy("k", "c").agg(
+        *[F.sum(x).alias(x) for x in ("n", "cost", *sums)], F.max(F.struct("apart", "far")).alias("far")).collect()
+    out = {}
+    for k, places in centers.items():
+        own, moved = [r for r in found if r["k"] == k], places.copy()
+        for r in own:
+            moved[r["c"]] = [r[x] / r["n"] for x in sums]
+        farthest = sorted((tuple(r["far"]) for r in own), reverse=True)
+        for c, (apart, row) in zip(sorted(set(range(len(places))) - {r["c"] for r in own}), farthest):
+            moved[c] = row if apart > 0 else moved[c]
+        out[k] = moved, sum(r["cost"] for r in own)
+    return out
+
+
+def fit_centers(data: DataFrame, features, ks, seed: int = 42, max_iter: int = 10000,
+                tol: float = 1e-9) -> dict[int, tuple[np.ndarray, float]]:
+    """Centers and within-cluster sum of squares for each of ``ks``; every round is one pass for all of them.
+
+    A k is done when no center moves by more than ``tol``. That is small enough for rows to lie nearest to the
+    mean of their own cluster, and large enough for sums to be added up in any order.
     """
     features = list(features)
+    sample = data.select(*features).orderBy(F.xxhash64(F.lit(seed), *features), *features).limit(START_ROWS).toPandas()
+    if sample.empty:
+        return {}
+    moving = {k: starting_centers(sample.to_numpy(dtype=float), k, seed) for k in ks}
+    done = {}
+    for _ in range(max_iter):
+        moved = _moved_centers(data.select(*features), features, moving)
+        for k, (centers, cost) in moved.items():
+            if np.abs(centers - moving[k]).max() <= tol:
+                done[k] = centers, cost
+        moving = {k: centers for k, (centers, _) in moved.items() if k not in done}
+        if not moving:
+            return done
+    return done | {k: moved[k] for k in moving}
+
+
+def kmeans_segments(df: DataFrame, features, k: int = 4, seed: int = 42, max_iter: int = 10000) -> KMeansSegmentation:
+    """K-means clusters, numbered by ascending centroid (first feature, ties by the next).
+
+    The same seed gives the same labels.
+    """
     data = df.cache()
-    vec = VectorAssembler(inputCols=features, outputCol="__v").transform(data).select("__v").cache()
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__v",
-                predictionCol="__p").fit(vec)
-    centers = [list(map(float, c)) for c in km.clusterCenters()]
-    vec.unpersist()
-    for _ in range(max_polish):
-        labelled = assign_nearest(data, features, centers)
-        new = _centers_of(labelled, features, len(centers))
-        empty = [i for i, c in enumerate(new) if c is None]
-        if empty:
-            far = _farthest_points(labelled, features, new, len(empty))
-            for i, p in zip(empty, far):
-                new[i] = p
-        if new == centers:
-            break
-        centers = new
-    order = sorted(range(len(centers)), key=lambda i: tuple(centers[i]))
-    centers = [centers[i] for i in order]
-    labelled = assign_nearest(data, features, centers)
-    return KMeansSegmentation(features, centers, labelled)
-
-
-def _farthest_points(labelled: DataFrame, features, centers, n: int):
-    own = None
-    for i, c in enumerate(centers):
-        if c is None:
-            continue
-        d = F.when(F.col("cluster") == i, _sq_dist(features, c))
-        own = d if own is None else F.coalesce(own, d)
-    rows = labelled.select(*features, own.alias("__d")).orderBy(F.col("__d").desc()).limit(n).collect()
-    return [[float(r[f]) for f in features] for r in rows]
-
-
-def total_sum_of_squares(df: DataFrame, features) -> float:
-    """Sum over features of n times the population variance (the one-cluster cost)."""
-    aggs = [(F.count(F.col(f)) * F.var_pop(f)).alias(f) for f in features]
-    row = df.agg(*aggs).first()
-    return float(sum(row[f] or 0.0 for f in features))
+    found, cost = fit_centers(data, features, [k], seed, max_iter).get(k, (np.empty((0, len(features))), 0.0))
+    centers = sorted(found.tolist())
+    labelled = assign_nearest(data, features, centers) if centers else data.withColumn("cluster", F.lit(None).cast("int"))
+    return KMeansSegmentation(features, centers, labelled, cost)
 
 
 def kmeans_sweep(spark: SparkSession, df: DataFrame, features, ks=range(1, 13), seed: int = 42,
-                 max_iter: int = 10000, tol: float = 1e-5) -> DataFrame:
+                 max_iter: int = 10000) -> DataFrame:
     """Within-cluster sum of squares for each k (omitted when k exceeds the distinct points)."""
     data = df.select(*features).cache()
     distinct = data.distinct().limit(max(ks) + 1).count()
-    rows = []
-    for k in ks:
-        if k > distinct:
-            continue
-        if k == 1:
-            rows.append((k, total_sum_of_squares(data, features)))
-        else:
-            rows.append((k, kmeans_segments(data, features, k, seed, max_iter, tol).wcss()))
-    return spark.createDataFrame(rows, "k int, wcss double")
+    found = fit_centers(data, features, [k for k in ks if k <= distinct], seed, max_iter)
+    return spark.createDataFrame([(k, float(cost)) for k, (_, cost) in sorted(found.items())], "k int, wcss double")
 
 
 def _anchor_partials(anchors: np.ndarray, features, n_clusters_hint=None):
