@@ -77,12 +77,13 @@ class TokenizerPair:
 
     def word_ids(self, words: list[str]) -> Iterator[tuple[str, tuple[bytes, bytes] | None]]:
         """Each word with its ids of both kinds, or None if one of them does not restore it."""
-        by_bytes = dict(self.bytewise.chunk_ids([" " + word for word in words]))
+        ids, sizes = self.bytewise.new_ids(pa.array([" " + word for word in words], pa.string()))
+        by_bytes = dict(zip(words, np.split(ids, np.cumsum(sizes)[:-1])))
         for word, pieces in self.piece_ids(words):
-            a, data = by_bytes[" " + word], b" " + word.encode()
-            whole = (b"".join(map(self.bytes_a.__getitem__, np.frombuffer(a, "<u4").tolist())) == data
+            a, data = by_bytes[word], b" " + word.encode()
+            whole = (b"".join(map(self.bytes_a.__getitem__, a.tolist())) == data
                      and b"".join(map(self.bytes_b.__getitem__, pieces.tolist())) == data)
-            yield word, (a, pieces.tobytes()) if whole else None
+            yield word, (a.tobytes(), pieces.tobytes()) if whole else None
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Ids of both kinds for each text; none of either if one does not restore the text."""

@@ -18,10 +18,11 @@ import os
 import struct
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -29,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm.chunks import BatchCache, held, joined, small_batches, spaced_chunks
+from stocktake.llm.chunks import held, small_batches, spaced_chunks
 from stocktake.session import cut_lineage, shared_folder
 from stocktake.sources.tables import read_table
 
@@ -38,6 +39,10 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 #: A frame is closed once it holds so many ids.
 FRAME_IDS = 1 << 18
 
+#: A space before other white space or at the end of a text, and a chunk that begins a word, in RE2's syntax.
+_WHITE = r"\s\x0b\x1c-\x1f\x{85}\p{Z}"
+_UNEVEN_SPACE, _SPACED_WORD = rf" (?:[{_WHITE}]|\z)", rf"^ [^{_WHITE}]"
+
 _TABLE_MAGIC, _SEEK_MAGIC, _SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_ids", "<u8"), ("frame", "<u4")])
 _FRAME = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
@@ -127,29 +132,85 @@ class TextEncoder:
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.starts_chunk = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.starts_chunk[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
-        self.known = BatchCache(self.chunk_ids, entries=1_200_000)
-
-    def chunk_ids(self, chunks: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each chunk with its ids.
+        self.table = ChunkTable(self.new_ids)
 
-        Chunks whose only space is their first character are encoded in groups: a token with a leading
-        space, which the vocabulary writes as U+0120, then starts the next chunk.
-        """
-        groups, texts = joined([chunk for chunk in chunks if chunk.rfind(" ") == 0])
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array(found.ids, dtype="<u4")
-            starts = (4 * np.flatnonzero(self.starts_chunk[ids])).tolist()
-            data = ids.tobytes()
-            yield from ((chunk, data[at:to]) for chunk, at, to in zip(group, starts, [*starts[1:], len(data)], strict=True))
-        single = [chunk for chunk in chunks if chunk.rfind(" ") != 0]
-        for chunk, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
-            yield chunk, np.array(found.ids, dtype="<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as bytes. A text that spells an added token is encoded as a whole."""
-        split = [[text] if any(a in text for a in self.added) else spaced_chunks(text) for text in texts]
-        self.known.learn(set().union(*split))
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+        texts = pc.fill_null(texts, "")
+        uneven = pc.match_substring_regex(texts, _UNEVEN_SPACE)
+        for token in self.added:
+            uneven = pc.or_(uneven, pc.match_substring(texts, token))
+        uneven = uneven.to_numpy(zero_copy_only=False)
+        words = pc.split_pattern(texts.filter(~uneven), " ")
+        counts, flat = words.value_lengths().to_numpy(), words.flatten().dictionary_encode()
+        code, first = flat.indices.to_numpy().astype(np.int64), np.cumsum(counts) - counts
+        begun = flat.dictionary.take(pa.array(code[first]))
+        code[first] = len(flat.dictionary) + np.arange(len(first))  # the only chunks without a space before them
+        rest = [[text] if any(a in text for a in self.added) else spaced_chunks(text) for text in texts.filter(uneven).to_pylist()]
+        single = pa.array([chunk for chunks in rest for chunk in chunks], pa.string())
+        code = np.append(code, len(flat.dictionary) + len(first) + np.arange(len(single)))
+        counts = np.append(counts, list(map(len, rest))).astype(np.int64)
+
+        spaced = pc.binary_join_element_wise(" ", flat.dictionary, "")
+        ids, starts, sizes = self.table.look_up(pa.concat_arrays([spaced, begun, single]))
+        n = sizes[code]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        data = ids[np.arange(ends[-1]) + np.repeat(starts[code] - ends[:-1], n)].tobytes()
+        stops = (4 * ends[np.concatenate([[0], np.cumsum(counts)])]).tolist()
+        out: list[bytes] = [b""] * len(texts)
+        for row, start, stop in zip(np.argsort(uneven, kind="stable").tolist(), stops, stops[1:]):
+            out[row] = data[start:stop]
+        return out
+
+    def new_ids(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the chunks in their order, and the number of ids of each one.
+
+        Chunks whose only space is their first character, before a word, are encoded in groups: a token with a
+        leading space, which the vocabulary writes as U+0120, then starts the next chunk.
+        """
+        grouped = pc.and_(pc.match_substring_regex(chunks, _SPACED_WORD), pc.equal(pc.count_substring(chunks, " "), 1)).to_numpy(zero_copy_only=False)
+        order, words = np.argsort(~grouped, kind="stable"), chunks.filter(grouped)
+        offsets = pa.array(np.append(np.arange(0, len(words), 256), len(words)).astype(np.int32))
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, words), "").to_pylist() if len(words) else []
+        parts = [np.array(x.ids, dtype="<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate([np.empty(0, "<u4"), *parts])
+        sizes = np.diff(np.append(np.flatnonzero(self.starts_chunk[ids]), len(ids)))
+        others = [np.array(x.ids, dtype="<u4") for x in self.tokenizer.encode_batch_fast(
+            chunks.filter(~grouped).to_pylist(), add_special_tokens=False)]
+        ids, sizes = np.concatenate([ids, *others]), np.append(sizes, list(map(len, others))).astype(np.int64)
+        if len(sizes) != len(chunks):
+            raise ValueError("a token spans two words")
+        back, ends = np.argsort(order), np.cumsum(sizes)
+        n = sizes[back]
+        return ids[np.arange(len(ids)) + np.repeat((ends - sizes)[back] - np.cumsum(n) + n, n)], n
+
+
+class ChunkTable:
+    """Ids of chunks in arrays, which hold up to ``entries`` short chunks between calls: frequent ones come early."""
+
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], entries: int = 1_000_000, longest: int = 48):
+        self.encode, self.entries, self.longest = encode, entries, longest
+        self.chunks, self.ids, self.sizes = pa.array([], pa.string()), np.empty(0, "<u4"), np.empty(0, np.int64)
+
+    def look_up(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Some ids, and where those of each chunk start and how many they are. Unknown chunks are encoded together."""
+        coded = chunks.dictionary_encode()
+        place = pc.index_in(coded.dictionary, value_set=self.chunks)
+        new = coded.dictionary.filter(pc.is_null(place))
+        new_ids, new_sizes = self.encode(new)
+        place = pc.fill_null(place, -1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.chunks) + np.arange(len(new))
+        ids, sizes = np.concatenate([self.ids, new_ids]), np.concatenate([self.sizes, new_sizes])
+        starts, place = np.cumsum(sizes) - sizes, place[coded.indices.to_numpy()]
+        room = self.entries - len(self.chunks)
+        short = np.flatnonzero(pc.binary_length(new).to_numpy() <= self.longest)[:max(0, room)]
+        if len(short):
+            kept = np.zeros(len(new), dtype=bool)
+            kept[short] = True
+            self.ids = np.concatenate([self.ids, new_ids[np.repeat(kept, new_sizes)]])
+            self.sizes = np.concatenate([self.sizes, new_sizes[kept]])
+            self.chunks = pa.concat_arrays([self.chunks, new.filter(kept)])
+        return ids, starts[place], sizes[place]
 
 
 def write_tokens(docs: DataFrame, folder: str, vocabulary_path: str, end_id: int = 2) -> DataFrame:
@@ -169,7 +230,7 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary_path: str, end_id: int
 
         def documents():
             for batch in small_batches(batches):
-                ids = encoder.encode([text or "" for text in batch["text"].to_pylist()])
+                ids = encoder.encode(batch["text"])
                 yield from ((doc_id, x + end) for doc_id, x in zip(batch["doc_id"].to_pylist(), ids))
 
         rows = documents()
