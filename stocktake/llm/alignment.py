@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ from stocktake.sources.tables import read_table, write_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
-#: Tokens of a stretch.
-STRETCH = 256
+#: Tokens of a stretch, bytes of text that are aligned together, and words whose ids a process keeps.
+STRETCH, SLICE_BYTES, KEPT_WORDS = 256, 1 << 20, 200_000
 
 _UNEVEN_SPACE = re.compile(r" (?:\s|\Z)|\A ")
 _WORD_SPACE = re.compile(r"(?<=[^ ]) (?=\S)")
@@ -64,7 +64,7 @@ class TokenizerPair:
                         for name in names]
         self.starts_word = np.array([name.startswith(_SPACE_SIGN) for name in names])
         self.sizes_a, self.sizes_b = (np.array(list(map(len, tokens))) for tokens in (self.bytes_a, self.bytes_b))
-        self.known = BatchCache(self.word_ids)
+        self.known = BatchCache(self.word_ids, entries=KEPT_WORDS)
 
     def piece_ids(self, words: list[str]) -> Iterator[tuple[str, np.ndarray]]:
         """Each word with its pieces. Words without inner spaces are encoded in groups, as a space starts a piece."""
@@ -131,6 +131,20 @@ def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             pc.binary_length(column).to_numpy(zero_copy_only=False) // 4)
 
 
+def aligned_batches(batches: Iterable[pa.RecordBatch], byte_path: str, piece_path: str) -> Iterator[pa.RecordBatch]:
+    pair = held(TokenizerPair, (byte_path, piece_path))
+    for batch in small_batches(batches, size=SLICE_BYTES):
+        ids = pair.encode([text or "" for text in batch["text"].to_pylist()])
+        a_ids, b_ids = (pa.array([x[side] for x in ids], pa.binary()) for side in (0, 1))
+        (a, n_a), (b, n_b) = unpacked(a_ids), unpacked(b_ids)
+        stop_a, stop_b = np.cumsum(n_a), np.cumsum(n_b)
+        at_a, at_b = common_ends(np.cumsum(pair.sizes_a[a]), np.cumsum(pair.sizes_b[b]), stop_a - n_a, stop_a)
+        counts = np.diff(np.searchsorted(at_a, stop_a), prepend=0)
+        cuts = (packed(at + 1 - np.repeat(stop - n, counts), counts)
+                for at, stop, n in ((at_a, stop_a, n_a), (at_b, stop_b, n_b)))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], a_ids, b_ids, *cuts], ["doc_id", "a_ids", "b_ids", "a_cuts", "b_cuts"])
+
+
 def align(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """Tokens of every whole text by two tokenizers, and where they end together.
 
@@ -139,21 +153,9 @@ def align(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     as packed 32-bit numbers. The last two tokens before a cut are linked. Null and empty texts, and texts
     that one tokenizer does not restore, have no tokens. Every input row gives one row.
     """
-    def walk(batches):
-        pair = held(TokenizerPair, (byte_path, piece_path))
-        for batch in small_batches(batches):
-            ids = pair.encode([text or "" for text in batch["text"].to_pylist()])
-            a_ids, b_ids = (pa.array([x[side] for x in ids], pa.binary()) for side in (0, 1))
-            (a, n_a), (b, n_b) = unpacked(a_ids), unpacked(b_ids)
-            stop_a, stop_b = np.cumsum(n_a), np.cumsum(n_b)
-            at_a, at_b = common_ends(np.cumsum(pair.sizes_a[a]), np.cumsum(pair.sizes_b[b]), stop_a - n_a, stop_a)
-            counts = np.diff(np.searchsorted(at_a, stop_a), prepend=0)
-            cuts = (packed(at + 1 - np.repeat(stop - n, counts), counts)
-                    for at, stop, n in ((at_a, stop_a, n_a), (at_b, stop_b, n_b)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], a_ids, b_ids, *cuts], ["doc_id", "a_ids", "b_ids", "a_cuts", "b_cuts"])
-
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        walk, "doc_id long, a_ids binary, b_ids binary, a_cuts binary, b_cuts binary")
+        lambda batches: aligned_batches(batches, byte_path, piece_path),
+        "doc_id long, a_ids binary, b_ids binary, a_cuts binary, b_cuts binary")
 
 
 def numbers_with(sign: str, n: int) -> np.ndarray:
@@ -161,8 +163,8 @@ def numbers_with(sign: str, n: int) -> np.ndarray:
     return np.array([f"{k}{sign}" for k in range(n)], dtype="S11").view(np.uint8).reshape(n, 11)
 
 
-def written_groups(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """All groups as text, ``a1,a2|b1;a3|b2,b3;``, and the place and length of each token in reading order."""
+def written_groups(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """All groups as text, ``a1,a2|b1;a3|b2,b3;``, and where each token's part ends, in reading order."""
     size_a, size_b = 1 + a.max(initial=0), 1 + b.max(initial=0)
     signs = np.concatenate([numbers_with(",", max(size_a, size_b)), numbers_with("|", size_a), numbers_with(";", size_b)])
     last_a, last_b = np.zeros(len(a), dtype=bool), np.zeros(len(b), dtype=bool)
@@ -171,31 +173,34 @@ def written_groups(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndar
     token = np.empty(len(a) + len(b), dtype=np.int64)
     token[np.arange(len(a)) + np.concatenate([[0], at_b + 1])[group_a]] = a + np.where(last_a, max(size_a, size_b), 0)
     token[np.arange(len(b)) + at_a[group_b] + 1] = b + np.where(last_b, max(size_a, size_b) + size_a, 0)
-    lengths = np.count_nonzero(signs, axis=1)[token]
     text = signs[token]
-    return text[text > 0].tobytes(), np.cumsum(lengths), lengths
+    return text[text > 0].tobytes(), np.cumsum(np.count_nonzero(signs, axis=1)[token])
+
 
+def linked_batches(aligned: Iterable[pa.RecordBatch], b_size: int) -> Iterator[pa.RecordBatch]:
+    for batch in aligned:
+        (a, n_a), (b, n_b), (at_a, counts), (at_b, _) = (unpacked(batch[name]) for name in ("a_ids", "b_ids", "a_cuts", "b_cuts"))
+        at_a, at_b = (at - 1 + np.repeat(np.cumsum(n) - n, counts) for at, n in ((at_a, n_a), (at_b, n_b)))
+        text, ends = written_groups(a, b, at_a, at_b)
+        stops = np.concatenate([[0], ends])[np.cumsum(n_a + n_b)].tolist()
+        digests = [hashlib.sha256(text[start:stop - 1]).hexdigest() if stop > start else ""
+                   for start, stop in zip([0, *stops], stops)]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
+             packed(a[at_a] * b_size + b[at_b], counts), pa.array(digests, pa.string())],
+            ["doc_id", "n_a", "n_b", "links", "groups_sha256"])
 
-def links(aligned: DataFrame, b_size: int) -> DataFrame:
-    """Per row of :func:`align`: doc_id, n_a, n_b, links and groups_sha256.
+
+def links(docs: DataFrame, byte_path: str, piece_path: str, b_size: int) -> DataFrame:
+    """Per row of ``docs``: doc_id, n_a, n_b, links and groups_sha256, from the tokens that :func:`align` gives.
 
     A link is the number a * ``b_size`` + b of its two token ids; ``b_size`` is the size of vocabulary B.
     The digest is that of the groups between cuts, written as ``a1,a2|b1;a3|b2,b3``; it is empty without tokens.
+    Both steps run in one Python process, so that tokens are never sent between tasks.
     """
-    def write(batches):
-        for batch in small_batches(batches, "a_ids"):
-            (a, n_a), (b, n_b), (at_a, counts), (at_b, _) = (unpacked(batch[name]) for name in ("a_ids", "b_ids", "a_cuts", "b_cuts"))
-            at_a, at_b = (at - 1 + np.repeat(np.cumsum(n) - n, counts) for at, n in ((at_a, n_a), (at_b, n_b)))
-            text, ends, _ = written_groups(a, b, at_a, at_b)
-            stops = np.concatenate([[0], ends])[np.cumsum(n_a + n_b)].tolist()
-            digests = [hashlib.sha256(text[start:stop - 1]).hexdigest() if stop > start else ""
-                       for start, stop in zip([0, *stops], stops)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
-                 packed(a[at_a] * b_size + b[at_b], counts), pa.array(digests, pa.string())],
-                ["doc_id", "n_a", "n_b", "links", "groups_sha256"])
-
-    return aligned.mapInArrow(write, "doc_id long, n_a long, n_b long, links binary, groups_sha256 string")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: linked_batches(aligned_batches(batches, byte_path, piece_path), b_size),
+        "doc_id long, n_a long, n_b long, links binary, groups_sha256 string")
 
 
 def link_counts(linked: DataFrame) -> DataFrame:
@@ -241,5 +246,5 @@ def aligned_documents(spark: SparkSession, base_dir: str, vocabularies: str | No
 
     byte_path, piece_path = (os.path.join(vocabularies or os.environ["TOKENIZER_DIR"], name) for name in (BYTE_FILE, PIECE_FILE))
     b_size = len(SentencePieceProcessor(model_file=piece_path))
-    linked = links(align(read_table(spark, base_dir, "documents"), byte_path, piece_path), b_size)
+    linked = links(read_table(spark, base_dir, "documents"), byte_path, piece_path, b_size)
     return rate_links(write_table(linked, f"{shared_folder(spark, 'links')}/links.parquet"), b_size)

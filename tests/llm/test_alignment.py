@@ -72,5 +72,5 @@ def test_job_on_stored_documents(spark, documents, odd_dir, vocabularies):
 def test_tables_without_rows_or_tokens(made, vocabularies):
     paths = [os.path.join(vocabularies, name) for name in (alignment.BYTE_FILE, alignment.PIECE_FILE)]
     for docs in (made(["x"]).limit(0), made([None, ""])):
-        linked = alignment.links(alignment.align(docs, *paths), 32_000)
-        assert alignment.rate_links(linked, 32_000).count() == docs.count()
+        assert alignment.rate_links(alignment.links(docs, *paths, 32_000), 32_000).count() == docs.count()
+        assert alignment.align(docs, *paths).where("octet_length(a_ids) > 0").count() == docs.where("text != ''").count()
