@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +20,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm.chunks import BatchCache, held, joined, small_batches
-from stocktake.llm.token_store import TextEncoder
+from stocktake.llm.chunks import held, small_batches
+from stocktake.llm.token_store import UNEVEN_SPACE, ChunkTable, TextEncoder, gathered, ids_of_chunks
 from stocktake.session import shared_folder
 from stocktake.sources.tables import read_table, write_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 #: Tokens of a stretch, bytes of text that are aligned together, and words whose ids a process keeps.
-STRETCH, SLICE_BYTES, KEPT_WORDS = 256, 1 << 20, 200_000
+STRETCH, SLICE_BYTES, KEPT_WORDS = 256, 1 << 20, 500_000
+
+#: Stands for the ids of a word that cannot be restored from them.
+BROKEN = 2**32 - 1
 
-_UNEVEN_SPACE = re.compile(r" (?:\s|\Z)|\A ")
 _WORD_SPACE = re.compile(r"(?<=[^ ]) (?=\S)")
 _SPACE_SIGN, _BYTE_PIECE = "▁", re.compile("<0x[0-9A-F]{2}>")
 
 
 def spaced_words(text: str) -> list[str]:
     """Cut a text at single spaces before words. No token of either tokenizer spans such a cut."""
-    if not text:
-        return []
-    return _WORD_SPACE.split(text) if _UNEVEN_SPACE.search(text) else text.split(" ")
+    return _WORD_SPACE.split(text) if text else []
 
 
 class TokenizerPair:
@@ -64,36 +64,53 @@ class TokenizerPair:
                         for name in names]
         self.starts_word = np.array([name.startswith(_SPACE_SIGN) for name in names])
         self.sizes_a, self.sizes_b = (np.array(list(map(len, tokens))) for tokens in (self.bytes_a, self.bytes_b))
-        self.known = BatchCache(self.word_ids, entries=KEPT_WORDS)
-
-    def piece_ids(self, words: list[str]) -> Iterator[tuple[str, np.ndarray]]:
-        """Each word with its pieces. Words without inner spaces are encoded in groups, as a space starts a piece."""
-        groups, texts = joined([word for word in words if " " not in word and _SPACE_SIGN not in word], " ")
-        for group, found in zip(groups, self.pieces.encode(texts, num_threads=1)):
-            ids = np.array(found, dtype="<u4")
-            yield from zip(group, np.split(ids, np.flatnonzero(self.starts_word[ids])[1:]), strict=True)
-        single = [word for word in words if " " in word or _SPACE_SIGN in word]
-        yield from zip(single, (np.array(ids, dtype="<u4") for ids in self.pieces.encode(single, num_threads=1)))
-
-    def word_ids(self, words: list[str]) -> Iterator[tuple[str, tuple[bytes, bytes] | None]]:
-        """Each word with its ids of both kinds, or None if one of them does not restore it."""
-        ids, sizes = self.bytewise.new_ids(pa.array([" " + word for word in words], pa.string()))
-        by_bytes = dict(zip(words, np.split(ids, np.cumsum(sizes)[:-1])))
-        for word, pieces in self.piece_ids(words):
-            a, data = by_bytes[word], b" " + word.encode()
-            whole = (b"".join(map(self.bytes_a.__getitem__, a.tolist())) == data
-                     and b"".join(map(self.bytes_b.__getitem__, pieces.tolist())) == data)
-            yield word, (a.tobytes(), pieces.tobytes()) if whole else None
-
-    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """Ids of both kinds for each text; none of either if one does not restore the text."""
-        split = list(map(spaced_words, texts))
-        self.known.learn(set().union(*split))
-        out = []
-        for words in split:
-            ids = list(map(self.known.__getitem__, words))
-            out.append(tuple(map(b"".join, zip(*ids))) if ids and None not in ids else (b"", b""))
-        return out
+        self.tables = (ChunkTable(self.restoring(self.bytewise.new_ids, self.bytes_a), KEPT_WORDS),
+                       ChunkTable(self.restoring(self.piece_ids, self.bytes_b), KEPT_WORDS))
+
+    def piece_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All pieces of words that begin with a space, which the library adds itself, and their numbers."""
+        plain = pc.and_(pc.greater(pc.binary_length(words), 1), pc.invert(pc.match_substring(words, _SPACE_SIGN)))
+        return ids_of_chunks(words, plain, self.starts_word, lambda texts: self.pieces.encode([x[1:] for x in texts], num_threads=1))
+
+    @staticmethod
+    def restoring(encode: Callable, token_bytes: list[bytes]) -> Callable:
+        """``encode``, with the single id BROKEN for words that their tokens do not restore."""
+        def restored(ids: np.ndarray) -> bytes:
+            return b"".join(map(token_bytes.__getitem__, ids.tolist()))
+
+        def checked(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            ids, sizes = encode(words)
+            texts = words.to_pylist()
+            if restored(ids) == "".join(texts).encode():
+                return ids, sizes
+            parts = [part if restored(part) == text.encode() else np.array([BROKEN], dtype="<u4")
+                     for part, text in zip(np.split(ids, np.cumsum(sizes)[:-1]), texts)]
+            return np.concatenate(parts), np.array(list(map(len, parts)))
+
+        return checked
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """An order of the texts, and for both kinds all ids in that order and their number for each text.
+
+        A text that one kind does not restore has no ids of either.
+        """
+        texts = pc.fill_null(texts, "")
+        uneven = pc.or_(pc.match_substring_regex(texts, UNEVEN_SPACE), pc.match_substring_regex(texts, "^(?: |$)"))
+        uneven = uneven.to_numpy(zero_copy_only=False)
+        even, rest = pc.split_pattern(texts.filter(~uneven), " "), list(map(spaced_words, texts.filter(uneven).to_pylist()))
+        counts = np.append(even.value_lengths().to_numpy(), list(map(len, rest))).astype(np.int64)
+        single = pa.array([word for words in rest for word in words], pa.string())
+        words = pa.concat_arrays([even.flatten(), single]).dictionary_encode()
+        code, text = words.indices.to_numpy(), np.repeat(np.arange(len(counts)), counts)
+        found = [table.look_up(pc.binary_join_element_wise(" ", words.dictionary, "")) for table in self.tables]
+        broken = np.zeros(len(words.dictionary), dtype=bool)
+        for ids, starts, _ in found:
+            broken |= ids[starts] == BROKEN
+        whole = np.bincount(text[broken[code]], minlength=len(counts)) == 0
+        code, text = code[whole[text]], text[whole[text]]
+        return np.argsort(uneven, kind="stable"), [
+            (gathered(ids, starts[code], sizes[code]).astype(np.int64),
+             np.bincount(text, sizes[code], len(counts)).astype(np.int64)) for ids, starts, sizes in found]
 
 
 def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,15 +151,14 @@ def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def aligned_batches(batches: Iterable[pa.RecordBatch], byte_path: str, piece_path: str) -> Iterator[pa.RecordBatch]:
     pair = held(TokenizerPair, (byte_path, piece_path))
     for batch in small_batches(batches, size=SLICE_BYTES):
-        ids = pair.encode([text or "" for text in batch["text"].to_pylist()])
-        a_ids, b_ids = (pa.array([x[side] for x in ids], pa.binary()) for side in (0, 1))
-        (a, n_a), (b, n_b) = unpacked(a_ids), unpacked(b_ids)
+        order, ((a, n_a), (b, n_b)) = pair.encode(batch["text"])
         stop_a, stop_b = np.cumsum(n_a), np.cumsum(n_b)
         at_a, at_b = common_ends(np.cumsum(pair.sizes_a[a]), np.cumsum(pair.sizes_b[b]), stop_a - n_a, stop_a)
         counts = np.diff(np.searchsorted(at_a, stop_a), prepend=0)
         cuts = (packed(at + 1 - np.repeat(stop - n, counts), counts)
                 for at, stop, n in ((at_a, stop_a, n_a), (at_b, stop_b, n_b)))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], a_ids, b_ids, *cuts], ["doc_id", "a_ids", "b_ids", "a_cuts", "b_cuts"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(order)), packed(a, n_a), packed(b, n_b), *cuts],
+                                         ["doc_id", "a_ids", "b_ids", "a_cuts", "b_cuts"])
 
 
 def align(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:

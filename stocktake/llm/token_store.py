@@ -41,7 +41,7 @@ FRAME_IDS = 1 << 18
 
 #: A space before other white space or at the end of a text, and a chunk that begins a word, in RE2's syntax.
 _WHITE = r"\s\x0b\x1c-\x1f\x{85}\p{Z}"
-_UNEVEN_SPACE, _SPACED_WORD = rf" (?:[{_WHITE}]|\z)", rf"^ [^{_WHITE}]"
+UNEVEN_SPACE, _SPACED_WORD = rf" (?:[{_WHITE}]|\z)", rf"^ [^{_WHITE}]"
 
 _TABLE_MAGIC, _SEEK_MAGIC, _SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_ids", "<u8"), ("frame", "<u4")])
@@ -137,7 +137,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as bytes. A text that spells an added token is encoded as a whole."""
         texts = pc.fill_null(texts, "")
-        uneven = pc.match_substring_regex(texts, _UNEVEN_SPACE)
+        uneven = pc.match_substring_regex(texts, UNEVEN_SPACE)
         for token in self.added:
             uneven = pc.or_(uneven, pc.match_substring(texts, token))
         uneven = uneven.to_numpy(zero_copy_only=False)
@@ -155,7 +155,7 @@ class TextEncoder:
         ids, starts, sizes = self.table.look_up(pa.concat_arrays([spaced, begun, single]))
         n = sizes[code]
         ends = np.concatenate([[0], np.cumsum(n)])
-        data = ids[np.arange(ends[-1]) + np.repeat(starts[code] - ends[:-1], n)].tobytes()
+        data = gathered(ids, starts[code], n).tobytes()
         stops = (4 * ends[np.concatenate([[0], np.cumsum(counts)])]).tolist()
         out: list[bytes] = [b""] * len(texts)
         for row, start, stop in zip(np.argsort(uneven, kind="stable").tolist(), stops, stops[1:]):
@@ -165,24 +165,37 @@ class TextEncoder:
     def new_ids(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the chunks in their order, and the number of ids of each one.
 
-        Chunks whose only space is their first character, before a word, are encoded in groups: a token with a
-        leading space, which the vocabulary writes as U+0120, then starts the next chunk.
+        The vocabulary writes a leading space as U+0120, so a token that begins with it starts a spaced word.
         """
-        grouped = pc.and_(pc.match_substring_regex(chunks, _SPACED_WORD), pc.equal(pc.count_substring(chunks, " "), 1)).to_numpy(zero_copy_only=False)
-        order, words = np.argsort(~grouped, kind="stable"), chunks.filter(grouped)
-        offsets = pa.array(np.append(np.arange(0, len(words), 256), len(words)).astype(np.int32))
-        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, words), "").to_pylist() if len(words) else []
-        parts = [np.array(x.ids, dtype="<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.concatenate([np.empty(0, "<u4"), *parts])
-        sizes = np.diff(np.append(np.flatnonzero(self.starts_chunk[ids]), len(ids)))
-        others = [np.array(x.ids, dtype="<u4") for x in self.tokenizer.encode_batch_fast(
-            chunks.filter(~grouped).to_pylist(), add_special_tokens=False)]
-        ids, sizes = np.concatenate([ids, *others]), np.append(sizes, list(map(len, others))).astype(np.int64)
-        if len(sizes) != len(chunks):
-            raise ValueError("a token spans two words")
-        back, ends = np.argsort(order), np.cumsum(sizes)
-        n = sizes[back]
-        return ids[np.arange(len(ids)) + np.repeat((ends - sizes)[back] - np.cumsum(n) + n, n)], n
+        return ids_of_chunks(chunks, pc.match_substring_regex(chunks, _SPACED_WORD), self.starts_chunk, lambda texts: [
+            x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+
+def gathered(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` with these starts and lengths, one after the other."""
+    ends = np.cumsum(counts)
+    return values[np.arange(counts.sum()) + np.repeat(starts - ends + counts, counts)]
+
+
+def ids_of_chunks(chunks: pa.Array, spaced: pa.Array, starts_chunk: np.ndarray,
+                  encode: Callable[[list[str]], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the chunks in their order, and the number of ids of each one.
+
+    ``spaced`` chunks without a further space are joined to groups, which tokenizers take faster than single
+    words. ``starts_chunk`` marks the tokens that begin with a space, and so the next chunk of a group.
+    """
+    grouped = pc.and_(spaced, pc.equal(pc.count_substring(chunks, " "), 1)).to_numpy(zero_copy_only=False)
+    order, words = np.argsort(~grouped, kind="stable"), chunks.filter(grouped)
+    offsets = pa.array(np.append(np.arange(0, len(words), 256), len(words)).astype(np.int32))
+    texts = pc.binary_join(pa.ListArray.from_arrays(offsets, words), "").to_pylist() if len(words) else []
+    ids = np.concatenate([np.empty(0, "<u4"), *(np.array(x, dtype="<u4") for x in encode(texts))])
+    sizes = np.diff(np.append(np.flatnonzero(starts_chunk[ids]), len(ids)))
+    others = [np.array(x, dtype="<u4") for x in encode(chunks.filter(~grouped).to_pylist())]
+    ids, sizes = np.concatenate([ids, *others]), np.append(sizes, list(map(len, others))).astype(np.int64)
+    if len(sizes) != len(chunks):
+        raise ValueError("a token spans two words")
+    back = np.argsort(order)
+    return gathered(ids, (np.cumsum(sizes) - sizes)[back], sizes[back]), sizes[back]
 
 
 class ChunkTable:
