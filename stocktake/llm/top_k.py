@@ -12,7 +12,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stocktake.llm.vectors import (STEP_ROWS, Best, best_of_all, candidate_blocks, exact_type, matrix, query_waves,
                                    whole_vectors, widened)
