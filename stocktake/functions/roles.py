@@ -61,7 +61,3 @@ def roles(schema: T.StructType, columns=None) -> dict[str, str]:
 
 def columns_with_role(schema: T.StructType, *wanted: str, columns=None) -> list[str]:
     return [n for n, r in roles(schema, columns).items() if r in wanted]
-
-
-def with_role(meta_role: str) -> dict:
-    return {"role": meta_role}

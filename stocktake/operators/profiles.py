@@ -119,13 +119,6 @@ def visit_rollup(df: DataFrame, store_col: str = STORE_KEY, date_col: str = DATE
     return df.groupBy(store_col, date_col).agg(*[F.avg(c).alias(c) for c in numeric])
 
 
-def segment_profile(stores: DataFrame, segment_col: str = "cluster") -> DataFrame:
-    """Mean of each numeric store-table column per segment."""
-    numeric = [f.name for f in stores.schema.fields
-               if f.name != segment_col and role_of(f) in (MEASURE, INDICATOR, EPOCH)]
-    return stores.groupBy(segment_col).agg(*[F.avg(c).alias(c) for c in numeric])
-
-
 def segment_shares(rows: DataFrame, segment_col: str = "cluster",
                    counted_col: str = "FD_ratio") -> DataFrame:
     """Per segment: rows with a non-null ``counted_col`` and their share of all such rows.
