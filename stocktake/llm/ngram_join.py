@@ -4,10 +4,12 @@
 2. N-grams are dealt to buckets by hash. What only one entry holds cannot overlap with anything, so an
    entry whose own n-grams exceed what the threshold lets two sets differ by has no partner. Most
    texts end here.
-3. Two sets that are similar enough share one of their rarest n-grams. Entries that do so, directly or
-   through others, form a neighbourhood, and all links lie within neighbourhoods.
-4. Each neighbourhood is joined with itself through a prefix tree (:func:`linked_roots`). Large ones are
-   split into parts, and each pair of parts is joined by a task of its own.
+3. Two sets that are similar enough share one of their rarest n-grams. The least entry that holds such an
+   n-gram is its hub, and the entries that meet at a hub form a group. All links lie within groups, and texts
+   that are only chained through others do not meet.
+4. Small groups are joined with themselves through a prefix tree (:func:`linked_roots`). In large ones, every
+   entry is first compared with the hub. Those that are linked to it are one component already, so only the
+   others are joined with the group, part by part.
 5. Links are merged to components.
 
 Sets and signatures hold 64-bit hashes. No step drops or samples entries, n-grams or links.
@@ -33,6 +35,9 @@ WORDS, PERCENT = 5, 75
 #: Entries that one task joins with each other; rows whose n-grams are packed together.
 PART_ENTRIES, PACKED_ROWS = 4096, 4096
 
+#: N-grams that one task sorts to find those that several entries hold.
+BUCKET_GRAMS = 4_000_000
+
 
 def signature(grams: np.ndarray) -> int:
     """A 64-bit name for a set of hashes, as a signed number."""
@@ -209,6 +214,84 @@ def linked_roots(sets: list[np.ndarray], sizes: np.ndarray, queries: np.ndarray,
     return root
 
 
+def _parts(rows: str) -> Column:
+    """How many parts ``rows`` entries make."""
+    return F.ceil(F.col(rows) / PART_ENTRIES).cast("int")
+
+
+def _each(parts: Column) -> Column:
+    """One row for each of ``parts``."""
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
+def tree_links(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) found by one prefix tree for each ``block``, ``i`` and ``j`` of ``placed``.
+
+    ``asks`` and ``answers`` say whether an entry is compared with others, and others with it.
+    """
+    def join(group: pd.DataFrame) -> pd.DataFrame:
+        entry = group["entry"].to_numpy()
+        queries, members = np.flatnonzero(group["asks"]), np.flatnonzero(group["answers"])
+        if not len(queries) or not len(members):
+            return pd.DataFrame({"a": entry[:0], "b": entry[:0]})
+        root = linked_roots(list(group["grams"]), group["size"].to_numpy(), queries, members)
+        return pd.DataFrame({"a": entry, "b": entry[root]})[root != np.arange(len(root))]
+
+    return placed.join(sets, "entry").groupBy("block", "i", "j").applyInPandas(join, "a long, b long")
+
+
+def large_group_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links within groups (hub, entry, n) of more entries than one task joins.
+
+    Comparing all entries with their hub takes time in proportion to the group. What is linked to the hub
+    need not be compared with each other, so groups of near copies are done after this step.
+    """
+    def meet_hub(group: pd.DataFrame) -> pd.DataFrame:
+        entry, sizes = group["entry"].to_numpy(), group["size"].to_numpy()
+        own = np.flatnonzero(entry == group["hub"].iloc[0])[0]
+        lengths = group["grams"].map(len).to_numpy()
+        held = np.isin(np.concatenate(list(group["grams"])), group["grams"].iloc[own])
+        common = np.bincount(np.repeat(np.arange(len(entry)), lengths)[held], minlength=len(entry))
+        linked = (100 + PERCENT) * common >= PERCENT * (sizes + sizes[own])
+        return group[["hub", "entry", "n"]].assign(linked=linked)
+
+    part = F.when(F.col("entry") == F.col("hub"), F.sequence(F.lit(0), _parts("n") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("entry"), _parts("n")).cast("int")))
+    met = cut_lineage(groups.withColumn("part", F.explode(part)).join(sets, "entry").groupBy("hub", "part").applyInPandas(
+        meet_hub, "hub long, entry long, n long, linked boolean").distinct())
+
+    left = met.where("NOT linked").groupBy("hub").agg(F.count("*").alias("asking"))
+    rest = met.join(left, "hub").withColumn("block", F.col("hub"))
+    place = lambda rows: F.pmod(F.xxhash64("entry"), _parts(rows)).cast("int")
+    asking = rest.where("NOT linked").select(
+        "entry", "block", place("asking").alias("i"), _each(_parts("n")).alias("j"),
+        F.lit(True).alias("asks"), F.lit(False).alias("answers"))
+    answering = rest.select(
+        "entry", "block", _each(_parts("asking")).alias("i"), place("n").alias("j"),
+        F.lit(False).alias("asks"), F.lit(True).alias("answers"))
+    to_hub = met.where("linked AND entry != hub").select(F.col("entry").alias("a"), F.col("hub").alias("b"))
+    return to_hub.unionAll(tree_links(asking.unionAll(answering), sets))
+
+
+def similar_entries(alike: DataFrame) -> DataFrame:
+    """Links (a, b) that join all similar sets of ``alike`` (entry, size, grams, needed) to their components."""
+    rare = F.slice("grams", 1, F.size("grams") - F.col("needed") + 1)
+    keys = alike.select("entry", F.explode(rare).alias("gram"))
+    hubs = keys.groupBy("gram").agg(F.min("entry").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = cut_lineage(keys.join(hubs, "gram").select("hub", "entry").distinct())
+    groups = pairs.join(pairs.groupBy("hub").agg(F.count("*").alias("n")), "hub")
+    total, most = groups.agg(F.count("*"), F.coalesce(F.max("n"), F.lit(0))).first()
+
+    sets, both = alike.select("entry", "size", "grams"), F.lit(True)
+    block = F.pmod(F.xxhash64("hub"), F.lit(max(1, total // PART_ENTRIES)))
+    small = groups.where(F.col("n") <= PART_ENTRIES).select("entry", block.alias("block")).distinct()
+    links = tree_links(small.select("entry", "block", F.lit(0).alias("i"), F.lit(0).alias("j"), both.alias("asks"),
+                                    both.alias("answers")), sets)
+    if most > PART_ENTRIES:
+        links = links.unionAll(large_group_links(groups.where(F.col("n") > PART_ENTRIES), sets))
+    return links
+
+
 def near_duplicates(docs: DataFrame, key: Column | None = None) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles and component_id, the least doc_id that it is linked with.
 
@@ -221,36 +304,12 @@ def near_duplicates(docs: DataFrame, key: Column | None = None) -> DataFrame:
     signed = cut_lineage(set_signatures(docs, key))
     entries = signed.where("entry IS NOT NULL").groupBy("entry").agg(
         F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("size"))
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grams = signed.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), grams // BUCKET_GRAMS)
     needed = F.ceil(F.col("size") * PERCENT / 100)
     alike = cut_lineage(shared_grams(docs, buckets).join(entries, "entry").where(F.size("grams") >= needed).select(
         "entry", "size", "grams", needed.cast("int").alias("needed")))
-
-    rare = F.slice("grams", 1, F.size("grams") - F.col("needed") + 1)
-    keys = alike.select("entry", F.explode(rare).alias("gram"))
-    hubs = keys.groupBy("gram").agg(F.min("entry").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    hoods = connected_components(keys.join(hubs, "gram").select(F.col("entry").alias("a"), F.col("hub").alias("b")))
-
-    sized = hoods.groupBy("root").agg(F.count("*").alias("n"))
-    bins = F.lit(max(1, hoods.count() // PART_ENTRIES))
-    placed = hoods.join(sized, "root").withColumn("parts", F.ceil(F.col("n") / PART_ENTRIES).cast("int"))
-    placed = placed.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    placed = placed.select(
-        F.col("node").alias("entry"), "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
-        (F.col("parts") > 1).alias("split"),
-        F.when(F.col("parts") > 1, F.col("root")).otherwise(F.pmod(F.xxhash64("root"), bins)).alias("block"))
-
-    def join(group: pd.DataFrame) -> pd.DataFrame:
-        entry, part = group["entry"].to_numpy(), group["part"].to_numpy()
-        i, j = group["i"].iloc[0], group["j"].iloc[0]
-        root = linked_roots(list(group["grams"]), group["size"].to_numpy(), np.flatnonzero(part == i),
-                            np.flatnonzero(part == j))
-        return pd.DataFrame({"a": entry, "b": entry[root]})[root != np.arange(len(root))]
-
-    sets = alike.select("entry", "size", "grams")
-    links = placed.join(sets, "entry").groupBy("split", "block", "i", "j").applyInPandas(join, "a long, b long")
-    merged = connected_components(links).withColumnRenamed("node", "entry")
+    merged = connected_components(similar_entries(alike)).withColumnRenamed("node", "entry")
     named = merged.join(entries, "entry").groupBy("root").agg(F.min("least_id").alias("component"))
     linked = merged.join(named, "root").select("entry", "component")
     labels = entries.join(linked, "entry", "left").select("entry", F.coalesce("component", "least_id").alias("component"))

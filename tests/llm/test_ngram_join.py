@@ -58,6 +58,20 @@ def test_components_equal_a_comparison_of_all_pairs(made, documents, monkeypatch
         rows[k]["doc_id"]: (n, rows[root]["doc_id"]) for k, (n, root) in plain.items()}
 
 
+def test_texts_of_shared_passages_do_not_all_meet(made, monkeypatch):
+    """Texts are dealt passages of a common pool, so nearly all are chained; groups stay small and links whole."""
+    draw, groups = random.Random(6), []
+    place = ngram_join.tree_links
+    monkeypatch.setattr(ngram_join, "tree_links", lambda placed, sets: groups.append(placed.count()) or place(placed, sets))
+    for n in (200, 800):
+        pool = [" ".join(f"{draw.choice('abcdef')}{draw.randint(0, 999)}" for _ in range(12)) for _ in range(n)]
+        texts = [" ".join(draw.choices(pool, k=8)) for _ in range(n)]
+        texts += [text + " more" for text in texts[:40]]
+        rows = ngram_join.near_duplicates(made(texts)).collect()
+        assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in rows} == brute(texts)
+    assert groups[1] < 6 * groups[0]
+
+
 def test_one_row_of_each_component_stays(made):
     docs = made(["a b c", "A B C", "x", None, "", "x y"], entry=["e"] * 6, size=["s"] * 6)
     kept = ngram_join.drop_near_duplicates(docs)
