@@ -273,12 +273,21 @@ def large_group_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
     return to_hub.unionAll(tree_links(asking.unionAll(answering), sets))
 
 
+def without_covered(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (hub, entry) without the groups whose entries all meet at the least hub of their own hub too."""
+    wider = pairs.groupBy("entry").agg(F.min("hub").alias("wider")).where("wider < entry").withColumnRenamed("entry", "hub")
+    there = pairs.select(F.col("hub").alias("wider"), "entry", F.lit(1).alias("there"))
+    covered = pairs.join(wider, "hub").join(there, ["wider", "entry"], "left").groupBy("hub").agg(
+        F.count("*").alias("n"), F.count("there").alias("both")).where("n = both")
+    return pairs.join(covered, "hub", "left_anti")
+
+
 def similar_entries(alike: DataFrame) -> DataFrame:
     """Links (a, b) that join all similar sets of ``alike`` (entry, size, grams, needed) to their components."""
     rare = F.slice("grams", 1, F.size("grams") - F.col("needed") + 1)
     keys = alike.select("entry", F.explode(rare).alias("gram"))
     hubs = keys.groupBy("gram").agg(F.min("entry").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = cut_lineage(keys.join(hubs, "gram").select("hub", "entry").distinct())
+    pairs = cut_lineage(without_covered(cut_lineage(keys.join(hubs, "gram").select("hub", "entry").distinct())))
     groups = pairs.join(pairs.groupBy("hub").agg(F.count("*").alias("n")), "hub")
     total, most = groups.agg(F.count("*"), F.coalesce(F.max("n"), F.lit(0))).first()
 

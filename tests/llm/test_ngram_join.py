@@ -72,6 +72,12 @@ def test_texts_of_shared_passages_do_not_all_meet(made, monkeypatch):
     assert groups[1] < 6 * groups[0]
 
 
+def test_groups_within_a_wider_group_go(spark):
+    pairs = [(1, 1), (1, 2), (1, 3), (2, 2), (2, 3), (3, 3), (3, 4), (4, 4), (4, 5), (5, 5), (5, 4)]
+    left = ngram_join.without_covered(spark.createDataFrame(pairs, "hub long, entry long"))
+    assert {tuple(row) for row in left.collect()} == {(1, 1), (1, 2), (1, 3), (3, 3), (3, 4), (4, 4), (4, 5)}
+
+
 def test_one_row_of_each_component_stays(made):
     docs = made(["a b c", "A B C", "x", None, "", "x y"], entry=["e"] * 6, size=["s"] * 6)
     kept = ngram_join.drop_near_duplicates(docs)
