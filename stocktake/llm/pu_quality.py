@@ -2,8 +2,8 @@
 
 Positive-unlabelled learning: with the share of good texts known, the loss on bad texts follows from
 the losses on unlabelled and on good ones. That estimate is kept from falling below zero, where it would
-reward overfitting (the non-negative risk estimator). The classifier is a small network on plain
-figures of a text, trained in numpy.
+reward overfitting (the non-negative risk estimator). The share is estimated from the unlabelled texts, so
+no bad text has to be labelled. The classifier is a small network on plain figures of a text, trained in numpy.
 """
 
 from __future__ import annotations
@@ -18,9 +18,12 @@ from stocktake.llm.language_id import fold
 from stocktake.llm.words import IS_SPACE, word_hashes
 from stocktake.sources.tables import read_table
 
-#: Good texts, and unlabelled texts, that training reads at most.
+#: Labelled good texts that training reads at most.
 TRAIN_ROWS = 6000
 
+#: All unlabelled texts are summed up in at most 2 ** CELL_BITS cells of similar figures.
+CELL_BITS = 14
+
 HIDDEN = 16
 
 #: Scores from here on count as good.
@@ -54,15 +57,19 @@ class Classifier:
     """One hidden layer over standardised figures."""
 
     def __init__(self, good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, batch: int = 512,
-                 rate: float = 0.01, seed: int = 0):
-        self.mean, self.scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
+                 rate: float = 0.01, seed: int = 0, counts: np.ndarray | None = None):
+        """``counts`` says how many texts each row of ``unlabelled`` stands for; one if not given."""
+        share = np.ones(len(unlabelled)) if counts is None else counts
+        share = share / share.sum()
+        self.mean = share @ unlabelled
+        self.scale = np.sqrt(share @ (unlabelled - self.mean)**2) + 1e-3
         draw = np.random.default_rng(seed)
         self.weights = [draw.normal(0, 0.3, (good.shape[1], HIDDEN)), np.zeros(HIDDEN), draw.normal(0, 0.3, HIDDEN),
                         np.zeros(1)]
         first, second = [[np.zeros_like(w) for w in self.weights] for _ in range(2)]
         for step in range(1, steps + 1):
             rows = np.concatenate([good[draw.integers(0, len(good), batch)],
-                                   unlabelled[draw.integers(0, len(unlabelled), batch)]])
+                                   unlabelled[draw.choice(len(unlabelled), batch, p=share)]])
             grads = self._gradients(rows, batch, prior)
             now = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             for weight, grad, m, v in zip(self.weights, grads, first, second):
@@ -107,16 +114,61 @@ def sample_figures(docs: DataFrame, ids: DataFrame, rows: int = TRAIN_ROWS) -> n
     return np.array([values for _, values in kept])
 
 
+def summed_figures(docs: DataFrame, good: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mean figures and number of texts of each cell, over all ``docs``, and how many rows of ``good`` it holds.
+
+    Random planes through the ``good`` figures part the cells, so a cell holds texts that look alike.
+    """
+    mean, scale = good.mean(axis=0), good.std(axis=0) + 1e-3
+    planes = np.random.default_rng(1).normal(size=(good.shape[1], CELL_BITS))
+
+    def cell_of(rows: np.ndarray) -> np.ndarray:
+        return ((np.clip((rows - mean) / scale, -8, 8) @ planes) > 0) @ (1 << np.arange(CELL_BITS))
+
+    def add_up(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                row = figures(text or b"")
+                cell = int(cell_of(row))
+                sums[cell] = sums.get(cell, 0) + np.append(row, 1.0)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sums), pa.int32()), pa.array([x.tolist() for x in sums.values()], pa.list_(pa.float64()))],
+            ["cell", "sums"])
+
+    width = good.shape[1] + 1
+    cells = docs.select(F.col("text").cast("binary")).mapInArrow(add_up, "cell int, sums array<double>")
+    total = cells.groupBy("cell").agg(F.array(*(F.sum(F.col("sums")[k]) for k in range(width))).alias("sums"))
+    found = total.orderBy("cell").collect()
+    rows = np.array([row["sums"] for row in found])
+    held = np.bincount(cell_of(good), minlength=2**CELL_BITS)[[row["cell"] for row in found]]
+    return rows[:, :-1] / rows[:, -1:], rows[:, -1], held
+
+
+def estimated_prior(scores: np.ndarray, counts: np.ndarray, good: np.ndarray) -> float:
+    """The share of good texts among unlabelled ones, from the ``scores`` of cells and the texts of both in them.
+
+    Above any score, unlabelled texts are at least as frequent as the good ones among them. So the share is
+    at most the ratio of the two frequencies, and comes close to it where hardly any bad text scores as high.
+    Ratios count from where half of the good texts score higher, since few texts tell little.
+    """
+    order = np.argsort(-scores, kind="stable")
+    above, held = (np.cumsum(part[order]) / part.sum() for part in (counts, good))
+    return float(np.clip((above[held >= 0.5] / held[held >= 0.5]).min(), 0.01, 0.99))
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Classifier | None:
-    """Learn from good texts and all ``docs``; None without a good text.
+    """Learn from good texts and all ``docs``; None without either.
 
-    ``labels`` has doc_id and quality (1: good). The share of ones among them estimates the class prior.
+    ``labels`` has doc_id and quality (1: good); other labels are not used.
     """
-    known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL")
-    prior = known.agg(F.avg("quality")).first()[0]
-    good = sample_figures(docs, known.where("quality = 1"))
-    unlabelled = sample_figures(docs, docs.where("doc_id IS NOT NULL"))
-    return Classifier(good, unlabelled, prior) if len(good) else None
+    good = sample_figures(docs, labels.where("quality = 1 AND doc_id IS NOT NULL"))
+    if not len(good):
+        return None
+    unlabelled, counts, held = summed_figures(docs, good)
+    first = Classifier(good, unlabelled, 0.5, counts=counts)
+    prior = estimated_prior(first.score(unlabelled), counts, held)
+    return Classifier(good, unlabelled, prior, counts=counts)
 
 
 def score_documents(docs: DataFrame, classifier: Classifier | None) -> DataFrame:

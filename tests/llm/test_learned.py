@@ -75,6 +75,27 @@ def test_without_good_texts_and_with_empty_ones(made, spark):
     assert pu_quality.figures(b"").shape == pu_quality.figures(b"a b").shape
 
 
+def test_good_labels_alone_are_enough(made, spark):
+    """Bad texts are made up of a few repeated words; none is labelled."""
+    draw = np.random.default_rng(3)
+    good = [" ".join(f"w{k}" for k in draw.integers(0, 5000, draw.integers(30, 90))) for _ in range(600)]
+    bad = [" ".join(draw.choice(["BUY!", "now!!", "$$$"], draw.integers(30, 90))) for _ in range(300)]
+    labels = spark.createDataFrame([(k, 1) for k in range(200)], "doc_id long, quality int")
+    docs = made(good + bad)
+    scores = [row["score"] for row in sorted(pu_quality.score_documents(docs, pu_quality.fit(docs, labels)).collect())]
+    assert np.mean(scores[200:600]) > 0.9 and np.mean(scores[600:]) < 0.1
+
+
+def test_share_of_good_texts_follows_from_the_mixture():
+    draw = np.random.default_rng(5)
+    for share in (0.3, 0.8):
+        mixed = np.where(draw.random(20_000) < share, draw.normal(1, 0.4, 20_000), draw.normal(-1, 0.4, 20_000))
+        edges = np.linspace(-4, 4, 200)
+        good = np.histogram(draw.normal(1, 0.4, 5000), edges)[0]
+        prior = pu_quality.estimated_prior(edges[1:], np.histogram(mixed, edges)[0], good)
+        assert abs(prior - share) < 0.05
+
+
 def test_bad_texts_are_told_from_unlabelled_ones():
     draw = np.random.default_rng(2)
     good, bad = draw.normal(1, 0.5, (2000, 3)), draw.normal(-1, 0.5, (500, 3))
