@@ -76,3 +76,19 @@ def test_stratified_split_exact_and_stable(spark):
     assert a.count() == 1000
     key = ["line_id", "cluster", "part"]
     assert sorted(map(tuple, a.select(key).collect())) == sorted(map(tuple, b.select(key).collect()))
+
+
+def test_split_computes_its_rows_once(spark):
+    from stocktake.operators.features import stratified_split
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def segment(i):
+        computed.add(1)
+        return i % 2
+
+    rows = spark.range(40, numPartitions=3).withColumn("cluster", F.udf(segment, "int")("id"))
+    split = stratified_split(rows, "cluster", keep=["id"]).collect()
+    assert computed.value == 40
+    assert sorted(r["id"] for r in split) == list(range(40))
+    assert [sum(r["part"] == "test" and r["cluster"] == c for r in split) for c in (0, 1)] == [4, 4]
