@@ -40,3 +40,12 @@ def test_positional_lag_matches_row_shift(spark):
                               remove_incomplete=False)
     got = {r["row_id"]: (r["x_lag1"], r["x_lag2"]) for r in out.collect()}
     assert got == {1: (None, None), 2: (None, None), 3: (None, None), 4: (40.0, 15.0), 5: (15.0, None)}
+
+
+def test_lags_of_some_rows_come_from_all_rows(spark):
+    df = _df(spark)
+    every = lags.visit_lag(df, ["key"], variables=["x"], periods=1)
+    newest = df.agg({"visit_date": "max"}).first()[0]
+    some = lags.visit_lag(df, ["key"], variables=["x"], periods=1, rows=df.where(df.visit_date == newest))
+    assert some.count() > 0
+    assert sorted(map(tuple, some.collect())) == sorted(map(tuple, every.where(every.visit_date == newest).collect()))
