@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from stocktake.operators import enrich, features, forecast
 from stocktake.operators.cleaning import one_hot, one_hot_levels
-from stocktake.plans import history, modeling
+from stocktake.plans import history, modeling, stages
 from stocktake.streaming import current
 
 
@@ -79,3 +79,16 @@ def test_forests_predict_within_the_training_targets(spark):
         "cast(timestampadd(DAY, cast(id AS int), timestamp'2017-05-01') AS timestamp_ntz) AS visit_date")
     low, high = modeling.forest_test_predictions(rows).agg(F.min("prediction"), F.max("prediction")).first()
     assert 5 <= low <= high <= 11
+
+
+def test_indicators_are_added_after_the_lags_are_joined(spark, odd_dir):
+    """They double the width of a line, so they must not be shuffled with it."""
+    lagged = stages.Stages(spark, odd_dir).lagged_by_category
+    assert any(c.startswith("item_category_") for c in lagged.columns)
+    plan = lagged._jdf.queryExecution().optimizedPlan().toString()
+    assert "item_category_" not in plan[plan.index("Join "):]
+
+
+def test_rows_for_models_are_kept_in_parts_of_bounded_size(spark):
+    few, many = (modeling.cached_rows(spark.range(100 + i, numPartitions=2), lines) for i, lines in enumerate((1_000, 10_000_000)))
+    assert few.rdd.getNumPartitions() == 2 and many.rdd.getNumPartitions() == 50 and many.count() == 101
