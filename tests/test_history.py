@@ -81,9 +81,9 @@ def test_forests_predict_within_the_training_targets(spark):
     assert 5 <= low <= high <= 11
 
 
-def test_indicators_are_added_after_the_lags_are_joined(spark, odd_dir):
+def test_indicators_are_added_after_the_lags_are_joined(spark, base_dir):
     """They double the width of a line, so they must not be shuffled with it."""
-    lagged = stages.Stages(spark, odd_dir).lagged_by_category
+    lagged = stages.Stages(spark, base_dir).lagged_by_category
     assert any(c.startswith("item_category_") for c in lagged.columns)
     plan = lagged._jdf.queryExecution().optimizedPlan().toString()
     assert "item_category_" not in plan[plan.index("Join "):]
