@@ -92,3 +92,10 @@ def test_indicators_are_added_after_the_lags_are_joined(spark, base_dir):
 def test_rows_for_models_are_kept_in_parts_of_bounded_size(spark):
     few, many = (modeling.cached_rows(spark.range(100 + i, numPartitions=2), lines) for i, lines in enumerate((1_000, 10_000_000)))
     assert few.rdd.getNumPartitions() == 2 and many.rdd.getNumPartitions() == 50 and many.count() == 101
+
+
+def test_stores_and_their_visits_share_one_summary_of_lines(spark, base_dir):
+    st = stages.Stages(spark, base_dir)
+    for df in (st.stores, st.visit_losses):
+        df.unpersist()
+        assert "InMemoryRelation" in df._jdf.queryExecution().withCachedData().toString()

@@ -49,3 +49,12 @@ def test_lags_of_some_rows_come_from_all_rows(spark):
     some = lags.visit_lag(df, ["key"], variables=["x"], periods=1, rows=df.where(df.visit_date == newest))
     assert some.count() > 0
     assert sorted(map(tuple, some.collect())) == sorted(map(tuple, every.where(every.visit_date == newest).collect()))
+
+
+def test_visit_lag_over_summed_up_rows(spark):
+    """A summary with row counts gives the lags that its rows give."""
+    parts = [("k", dt.datetime(2017, 1, 1), 4.0, 1), ("k", dt.datetime(2017, 1, 1), 7.0, 2), ("k", dt.datetime(2017, 1, 1), None, 5),
+             ("k", dt.datetime(2017, 1, 2), 1.0, 3)]
+    summed = spark.createDataFrame(parts, "key string, visit_date timestamp_ntz, x double, n long")
+    out = lags.visit_lag(summed, ["key"], variables=["x"], periods=1, weight="n")
+    assert [r["x_lag1"] for r in out.collect()] == [6.0]
