@@ -94,6 +94,15 @@ def test_rows_for_models_are_kept_in_parts_of_bounded_size(spark):
     assert few.rdd.getNumPartitions() == 2 and many.rdd.getNumPartitions() == 50 and many.count() == 101
 
 
+def test_parts_are_bounded_however_many_parts_a_shuffle_has(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:
+        assert modeling.cached_rows(spark.range(100, numPartitions=1), 10_000_000).rdd.getNumPartitions() == 50
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_stores_and_their_visits_share_one_summary_of_lines(spark, base_dir):
     st = stages.Stages(spark, base_dir)
     for df in (st.stores, st.visit_losses):
