@@ -103,6 +103,15 @@ def test_parts_are_bounded_however_many_parts_a_shuffle_has(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_few_columns_are_lagged_from_lines_cleaned_once(spark, base_dir):
+    st = stages.Stages(spark, base_dir)
+    whole, few = (st.lag(stages.CATEGORY_KEYS, "_by_cat", columns=c) for c in (None, ["line_id"]))
+    assert few._jdf.queryExecution().withCachedData().toString().count("InMemoryRelation") == 2
+    wanted = ["line_id", "qty_shrink_per_day", "qty_shrink_per_day_lag1_by_cat", "qty_shrink_per_day_lag2_by_cat"]
+    sums = [df.select(F.count("*"), *[F.sum(c) for c in wanted]).first() for df in (whole, few)]
+    assert list(sums[0]) == pytest.approx(list(sums[1])) and sums[0][0] > 0
+
+
 def test_stores_and_their_visits_share_one_summary_of_lines(spark, base_dir):
     st = stages.Stages(spark, base_dir)
     for df in (st.stores, st.visit_losses):
