@@ -112,8 +112,7 @@ def test_few_columns_are_lagged_from_lines_cleaned_once(spark, base_dir):
     assert list(sums[0]) == pytest.approx(list(sums[1])) and sums[0][0] > 0
 
 
-def test_stores_and_their_visits_share_one_summary_of_lines(spark, base_dir):
-    st = stages.Stages(spark, base_dir)
-    for df in (st.stores, st.visit_losses):
-        df.unpersist()
-        assert "InMemoryRelation" in df._jdf.queryExecution().withCachedData().toString()
+def test_visits_and_their_lags_share_one_summary_of_lines(spark, base_dir):
+    visits = stages.Stages(spark, base_dir).visit_losses
+    visits.unpersist()
+    assert visits._jdf.queryExecution().withCachedData().toString().count("InMemoryRelation") == 2
