@@ -1,6 +1,7 @@
 """Segmentation: k-means laws, elbow, silhouette, components, lasso and column clusters."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from stocktake.operators import segments as seg
@@ -41,6 +42,14 @@ def test_sweep_and_silhouette_hand_case(spark):
     assert m == 2
 
 
+def test_distances_are_summed_up_once_a_task():
+    """Points in two batches of one task give one row per anchor and cluster."""
+    points = pd.DataFrame({"cluster": [0, 1, 0, 1], "x": [0.0, 3.0, 6.0, 3.0], "y": [0.0, 4.0, 8.0, 4.0]})
+    parts = pd.concat(seg._anchor_partials(np.array([[0.0, 0.0], [3.0, 4.0]]), ["x", "y"])(iter([points[:2], points[2:]])))
+    found = sorted(parts[["anchor", "cluster", "dist_sum", "n"]].itertuples(index=False, name=None))
+    assert found == [(0, 0, 10.0, 2), (0, 1, 10.0, 2), (1, 0, 10.0, 2), (1, 1, 0.0, 2)]
+
+
 def test_principal_components_against_numpy(spark):
     df = _blobs(spark, 60)
     mean, comps = seg.principal_components(df, ["x", "y"], 2)
